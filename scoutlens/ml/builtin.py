@@ -1,0 +1,101 @@
+"""MLlib-backed classifiers with the settings of the classic defaults.
+
+MLlib's own defaults differ (depth 5, 20 trees, no penalty), so every setting
+is passed explicitly. Training data stays on the executors; only the fitted
+model (coefficients or trees) comes back to the driver.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    LogisticRegression,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_TREE_DEPTH = 30  # MLlib's limit; deeper trees are not supported.
+MAX_BINS = 256
+
+
+def with_vector(df: DataFrame) -> DataFrame:
+    return df.withColumn("fv", array_to_vector("features"))
+
+
+def positive_score(model, test: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """(row_id, score = P(class 1), prediction = score > threshold)."""
+    out = model.transform(with_vector(test))
+    score = vector_to_array("probability").getItem(1)
+    return out.select("row_id", score.alias("score")).withColumn(
+        "prediction", F.when(F.col("score") > threshold, 1).otherwise(0)
+    )
+
+
+def logistic_regression(C: float = 1.0, tol: float = 1e-10, max_iter: int = 1000):
+    """L2 logistic regression minimizing 0.5 |w|^2 + C * sum(log loss), free intercept.
+
+    MLlib minimizes mean(log loss) + regParam / 2 * |w|^2, so regParam is
+    1 / (C * n) for n training rows; standardization is off so the penalty
+    applies to the coefficients as given.
+    """
+
+    def estimator(n_train: int) -> LogisticRegression:
+        return LogisticRegression(
+            featuresCol="fv",
+            labelCol="label",
+            regParam=1.0 / (C * n_train),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            maxIter=max_iter,
+            tol=tol,
+        )
+
+    def fit(train: DataFrame):
+        n = train.count()
+        return estimator(n).fit(with_vector(train))
+
+    def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
+        return positive_score(fit(train), test)
+
+    fit_predict.fit = fit
+    return fit_predict
+
+
+def decision_tree(max_depth: int = MAX_TREE_DEPTH, seed: int = 0):
+    """One Gini tree grown until leaves are pure (up to MLlib's depth limit)."""
+
+    def fit(train: DataFrame):
+        est = DecisionTreeClassifier(
+            featuresCol="fv", labelCol="label", impurity="gini", maxDepth=max_depth,
+            maxBins=MAX_BINS, minInstancesPerNode=1, minInfoGain=0.0, seed=seed,
+        )
+        return est.fit(with_vector(train))
+
+    def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
+        return positive_score(fit(train), test)
+
+    fit_predict.fit = fit
+    return fit_predict
+
+
+def random_forest(n_trees: int = 100, n_features: int = 35, max_depth: int = MAX_TREE_DEPTH, seed: int = 0):
+    """Bootstrapped Gini trees trying floor(sqrt(features)) features per split."""
+
+    def fit(train: DataFrame):
+        est = RandomForestClassifier(
+            featuresCol="fv", labelCol="label", impurity="gini", numTrees=n_trees,
+            maxDepth=max_depth, maxBins=MAX_BINS, bootstrap=True, subsamplingRate=1.0,
+            featureSubsetStrategy=str(max(1, int(math.isqrt(n_features)))), seed=seed,
+        )
+        return est.fit(with_vector(train))
+
+    def fit_predict(train: DataFrame, test: DataFrame) -> DataFrame:
+        return positive_score(fit(train), test)
+
+    fit_predict.fit = fit
+    return fit_predict

@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def keep_first_per_key(df: DataFrame, keys: list[str], preference: list[Column]) -> DataFrame:
-    """One row per ``keys``: the first by ``preference`` (a list of sort columns).
+def keep_best_per_key(df: DataFrame, keys: list[str], rank: list[Column]) -> DataFrame:
+    """One row per ``keys``: the row whose ``rank`` tuple is largest.
 
-    NULL key values form their own group, as in a GROUP BY. The plan is one
-    shuffle on the keys and a sort within each partition; groups are small (a
-    handful of re-sent or corrected rows), so no task holds a large group even
-    when one scout files a large share of all rows.
+    ``rank`` lists expressions compared left to right, larger wins and NULL
+    counts as lowest; rows still tied are compared on all their columns, so
+    the pick is deterministic. NULL key values form their own group, as in a
+    GROUP BY.
+
+    Implemented as ``max(struct(rank..., row))`` per key: a hash-partitioned
+    aggregate that folds duplicates on the map side before the shuffle, so a
+    key never needs its rows sorted or gathered, and a scout who files a large
+    share of all rows only contributes one partial row per key and task.
     """
-    w = Window.partitionBy(*keys).orderBy(*preference)
-    return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
+    cols = df.columns
+    packed = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)], F.struct(*cols).alias("_row"))
+    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scaler_stats_frame(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: name, n_cells, mean, std_pop, scale (lazy)."""
-    aggs = []
+def scaler_stats_frame(df: DataFrame, columns: list[str], extra: dict | None = None) -> DataFrame:
+    """One row per column: name, n_cells, mean, std_pop, scale (lazy).
+
+    ``extra`` ({name: aggregate}) rides along in the same pass and is
+    repeated on every output row.
+    """
+    extra = extra or {}
+    aggs = [agg.alias(name) for name, agg in extra.items()]
     for c in columns:
         aggs += [
             F.count(F.col(c)).alias(f"n|{c}"),
@@ -24,7 +29,9 @@ def scaler_stats_frame(df: DataFrame, columns: list[str]) -> DataFrame:
             F.stddev_pop(F.col(c)).alias(f"s|{c}"),
         ]
     wide = df.agg(*aggs)
+    extra_names = list(extra)
     stacked = wide.select(
+        *[F.col(n) for n in extra_names],
         F.explode(
             F.array(
                 *[
@@ -37,8 +44,8 @@ def scaler_stats_frame(df: DataFrame, columns: list[str]) -> DataFrame:
                     for c in columns
                 ]
             )
-        ).alias("s")
-    ).select("s.*")
+        ).alias("s"),
+    ).select(*extra_names, "s.*")
     return stacked.withColumn(
         "scale", F.when(F.col("std_pop") == 0, F.lit(1.0)).otherwise(F.col("std_pop"))
     )
@@ -75,7 +82,10 @@ class ScalerModel:
 
 def fit_scaler(df: DataFrame, columns: list[str]) -> ScalerModel:
     """Fit the scaler: one aggregate job, one small row back to the driver."""
-    stats = scaler_stats_frame(df, columns).collect()
+    return scaler_from_rows(scaler_stats_frame(df, columns).collect(), columns)
+
+
+def scaler_from_rows(stats: list, columns: list[str]) -> ScalerModel:
     means = {r["column"]: r["mean"] for r in stats}
     scales = {r["column"]: r["scale"] for r in stats}
     return ScalerModel(columns=list(columns), means=means, scales=scales)

@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlens.functions.columns import (
+    VERDICT_CLASSES,
     nan_to_null,
     not_equal_keep_null,
     null_safe_on,
     usable_score,
     valid_label,
 )
-from scoutlens.operators.dedupe import keep_first_per_key
+from scoutlens.operators.dedupe import keep_best_per_key
 from scoutlens.sources.tables import ASSESSMENT_KEY, RATING_COLUMNS, Tables
 
 # ---------------------------------------------------------------- DataFrame level
@@ -36,14 +37,14 @@ def current_scores(ratings: DataFrame) -> DataFrame:
     Ties on submitted_at go to the larger value (NULL and NaN lowest), then
     the larger position_id and player_id (NULL lowest).
     """
-    picked = keep_first_per_key(
+    picked = keep_best_per_key(
         ratings,
         ["analysis_id", "attribute_id"],
         [
-            F.col("submitted_at").desc_nulls_last(),
-            nan_to_null(F.col("attribute_value")).desc_nulls_last(),
-            F.col("position_id").desc_nulls_last(),
-            F.col("player_id").desc_nulls_last(),
+            F.col("submitted_at"),
+            nan_to_null(F.col("attribute_value")),
+            F.col("position_id"),
+            F.col("player_id"),
         ],
     )
     return picked.select(
@@ -59,11 +60,9 @@ def current_verdicts(verdicts: DataFrame) -> DataFrame:
     valid = verdicts.withColumn("_label", valid_label(F.col("potential_label"))).where(
         F.col("_label").isNotNull()
     )
-    picked = keep_first_per_key(
-        valid,
-        ASSESSMENT_KEY,
-        [F.col("labeled_at").desc_nulls_last(), F.col("_label").asc()],
-    )
+    # Latest first; among equal times the alphabetically smallest label.
+    label_order = F.array_position(F.array(*[F.lit(c) for c in sorted(VERDICT_CLASSES)]), F.col("_label"))
+    picked = keep_best_per_key(valid, ASSESSMENT_KEY, [F.col("labeled_at"), -label_order])
     return picked.select(*ASSESSMENT_KEY, F.col("_label").alias("potential_label"), "labeled_at")
 
 

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from scoutlens.functions.columns import VERDICT_CLASSES
 from scoutlens.operators.ranking import rank_by_key
 from scoutlens.operators.reshape import pivot_mean as pivot_mean_op
-from scoutlens.operators.scaling import fit_scaler, scaler_stats_frame
+from scoutlens.operators.scaling import ScalerModel, fit_scaler, scaler_from_rows, scaler_stats_frame
+from scoutlens.session import checkpoint_dir
 from scoutlens.plans.assessments import attached_scores, drop_below_average, drop_goalkeepers
 from scoutlens.sources.tables import Tables
 
@@ -68,9 +69,27 @@ def encode_labels(pivot: DataFrame, codes: dict[str, int]) -> DataFrame:
     return pivot.withColumn("potential_label", expr)
 
 
+def fit_profile_encoders(pivot: DataFrame, attribute_ids: list[int]) -> tuple[dict[str, int], ScalerModel]:
+    """Label codes and scaler from one aggregate over the profile table."""
+    cols = attribute_columns(attribute_ids)
+    stats = scaler_stats_frame(pivot, cols, extra={"labels": F.collect_set("potential_label")}).collect()
+    labels = stats[0]["labels"] if stats else []
+    if len(labels) > len(VERDICT_CLASSES):
+        raise ValueError("more verdict classes than expected")
+    codes = {label: i for i, label in enumerate(sorted(labels))}
+    return codes, scaler_from_rows(stats, cols)
+
+
 def standardized_profile(pivot: DataFrame, attribute_ids: list[int]) -> DataFrame:
-    codes = fit_label_codes(pivot)
-    scaler = fit_scaler(pivot, attribute_columns(attribute_ids))
+    """Encode the verdict and z-score every attribute column.
+
+    The pivot is materialized once in the checkpoint folder: the encoder fit
+    and the final projection then read it instead of recomputing the clean
+    scores, the verdict join and the pivot twice.
+    """
+    checkpoint_dir(pivot.sparkSession)
+    pivot = pivot.checkpoint(eager=True)
+    codes, scaler = fit_profile_encoders(pivot, attribute_ids)
     return scaler.transform(encode_labels(pivot, codes))
 
 
@@ -159,7 +178,7 @@ def build_goalkeeper_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model feature columns in order, 1-based."""
-    names = feature_names(feature_table(Tables(spark, data_dir)).columns)
+    names = feature_names(outfield_pivot(Tables(spark, data_dir)).columns)
     return spark.createDataFrame(
         [(i + 1, n) for i, n in enumerate(names)], "position int, feature string"
     )
