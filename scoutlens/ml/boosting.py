@@ -1,0 +1,624 @@
+"""Histogram tree boosting trained as Spark jobs, every fold model at once.
+
+Features are binned once by quantiles. The training state is one row per data
+row: its bins, label, fold and holdout part, plus one running value per model
+(the margin, or AdaBoost's log-weight). Each tree level is one job:
+
+1. every partition routes its rows through the partial tree of every model
+   and adds gradient/hessian/count histograms per (model, node, feature, bin)
+   with ``np.bincount``;
+2. a shuffle on (model, feature) brings each model's histogram of one feature
+   together, where a grouped pandas step scans the bins for the best split of
+   every open node;
+3. only the best split per (model, feature, node) reaches the driver, which
+   grows the trees.
+
+After each tree the state is rebuilt with the new margins (one narrow
+``mapInPandas`` step, cached, and checkpointed every few trees to keep the
+plan short). Rows never leave the executors and nothing is trained in a single
+task: a fold model's histogram is the sum of partials from every partition.
+
+Growth policies (Chen and Guestrin 2016; Ke et al. 2017; Prokhorenkova et al.
+2018; Friedman 2001; Zhu et al. 2009):
+
+* ``depthwise`` - split every node of a level; Newton gain, L2 on leaves;
+* ``leafwise``  - best-first: split the leaf with the largest gain;
+* ``symmetric`` - one (feature, bin) per level shared by all nodes, chosen by
+  the gain summed over the level;
+* ``gbm``       - first-order gradient boosting of regression trees (variance
+  gain on residuals, Newton leaf values);
+* ``adaboost``  - discrete SAMME over Gini stumps.
+
+With p the current probability, the gradient is p - y and the hessian
+p(1 - p); a leaf's value is -G / (H + L2), a split's gain
+GL^2/(HL + L2) + GR^2/(HR + L2) - G^2/(H + L2). Ties go to the smaller
+feature, then the smaller bin.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scoutlens.session import checkpoint_dir
+
+CHECKPOINT_EVERY = 20
+ROWS_PER_PARTITION = 200_000
+
+
+@dataclass
+class BoostParams:
+    kind: str
+    n_trees: int = 100
+    learning_rate: float = 0.1
+    max_depth: int = 6
+    max_leaves: int = 0
+    l2: float = 0.0
+    min_child_hessian: float = 0.0
+    min_leaf_rows: int = 1
+    max_bins: int = 256
+
+
+DEPTHWISE = BoostParams("depthwise", n_trees=100, learning_rate=0.3, max_depth=6, l2=1.0, min_child_hessian=1.0)
+LEAFWISE = BoostParams(
+    "leafwise", n_trees=100, learning_rate=0.1, max_depth=30, max_leaves=31, l2=0.0,
+    min_child_hessian=1e-3, min_leaf_rows=20,
+)
+SYMMETRIC = BoostParams("symmetric", n_trees=1000, learning_rate=0.03, max_depth=6, l2=3.0)
+GBM = BoostParams("gbm", n_trees=100, learning_rate=0.1, max_depth=3)
+ADABOOST = BoostParams("adaboost", n_trees=50, learning_rate=1.0, max_depth=1)
+
+
+# ---------------------------------------------------------------- trees
+
+
+@dataclass
+class Tree:
+    """A binary tree over binned features; node 0 is the root."""
+
+    feature: list = field(default_factory=lambda: [-1])
+    bin: list = field(default_factory=lambda: [-1])
+    left: list = field(default_factory=lambda: [-1])
+    right: list = field(default_factory=lambda: [-1])
+    value: list = field(default_factory=lambda: [0.0])
+    depth: list = field(default_factory=lambda: [0])
+    gain: list = field(default_factory=lambda: [0.0])
+
+    def split(self, node: int, feature: int, b: int, gain: float) -> tuple[int, int]:
+        ids = []
+        for _ in range(2):
+            self.feature.append(-1)
+            self.bin.append(-1)
+            self.left.append(-1)
+            self.right.append(-1)
+            self.value.append(0.0)
+            self.depth.append(self.depth[node] + 1)
+            self.gain.append(0.0)
+            ids.append(len(self.feature) - 1)
+        self.feature[node], self.bin[node], self.gain[node] = feature, b, gain
+        self.left[node], self.right[node] = ids
+        return ids[0], ids[1]
+
+    def arrays(self):
+        return (
+            np.asarray(self.feature, dtype=np.int64),
+            np.asarray(self.bin, dtype=np.int64),
+            np.asarray(self.left, dtype=np.int64),
+            np.asarray(self.right, dtype=np.int64),
+            np.asarray(self.value, dtype=np.float64),
+        )
+
+
+def route(arrays, bins: np.ndarray) -> np.ndarray:
+    """Node id reached by each row (rows stop at nodes without children)."""
+    feat, thr, left, right, _ = arrays
+    node = np.zeros(bins.shape[0], dtype=np.int64)
+    while True:
+        active = left[node] >= 0
+        if not active.any():
+            return node
+        idx = np.nonzero(active)[0]
+        nd = node[idx]
+        go_left = bins[idx, feat[nd]] <= thr[nd]
+        node[idx] = np.where(go_left, left[nd], right[nd])
+
+
+# ---------------------------------------------------------------- membership and gradients
+
+
+def train_mask(folds: np.ndarray, parts: np.ndarray, n_models: int, mode: str) -> np.ndarray:
+    """(rows x models): does the row train the model? 'cv': fold != m; 'holdout': part == 'train'."""
+    if mode == "cv":
+        return folds[:, None] != np.arange(n_models)[None, :]
+    return np.repeat((parts == "train")[:, None], n_models, axis=1)
+
+
+def _sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+def grad_hess(kind: str, y: np.ndarray, state: np.ndarray):
+    """Per-row (g, h) for one model from its running state value."""
+    if kind == "adaboost":
+        w = np.exp(state)
+        return w * y, w
+    p = _sigmoid(state)
+    return p - y, p * (1.0 - p)
+
+
+def node_score(kind: str, G, H, N, l2: float):
+    if kind == "gbm":
+        return np.where(N > 0, G * G / np.maximum(N, 1e-300), 0.0)
+    if kind == "adaboost":
+        # Weighted Gini: G is the positive weight, H the total weight.
+        return np.where(H > 0, -2.0 * G * (H - G) / np.maximum(H, 1e-300), 0.0)
+    return G * G / (H + l2 + 1e-300)
+
+
+# ---------------------------------------------------------------- Spark steps
+
+
+def apply_pending(kind: str, state: np.ndarray, bins: np.ndarray, y: np.ndarray, pending) -> np.ndarray:
+    """Running values after the trees grown since the state was last written.
+
+    ``pending[m]`` lists (tree arrays, alpha, norm) of model m, oldest first.
+    """
+    state = state.copy()
+    for m, items in enumerate(pending):
+        for arrays, alpha, norm in items:
+            value = arrays[4][route(arrays, bins)]
+            if kind == "adaboost":
+                # Misclassified weights grow by exp(alpha); norm keeps the total at 1.
+                wrong = (value > 0.5) != (y > 0.5)
+                state[:, m] += alpha * wrong - norm
+            else:
+                state[:, m] += value
+    return state
+
+
+def _hist_step(kind: str, n_models: int, mode: str, trees: list[Tree], open_nodes, n_feat: int, n_bins: int, pending):
+    tree_arrays = [t.arrays() for t in trees]
+    slot_maps = []
+    for m in range(n_models):
+        lookup = np.full(len(trees[m].feature), -1, dtype=np.int64)
+        lookup[np.asarray(open_nodes[m], dtype=np.int64)] = np.arange(len(open_nodes[m]))
+        slot_maps.append(lookup)
+
+    def run(batches):
+        acc = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            bins = np.vstack(pdf["bins"].to_numpy()).astype(np.int64)
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            state = apply_pending(kind, np.vstack(pdf["state"].to_numpy()).astype(np.float64), bins, y, pending)
+            member = train_mask(pdf["fold"].to_numpy(), pdf["part"].to_numpy(), n_models, mode)
+            for m in range(n_models):
+                if not open_nodes[m]:
+                    continue
+                slot = slot_maps[m][route(tree_arrays[m], bins)]
+                keep = member[:, m] & (slot >= 0)
+                if not keep.any():
+                    continue
+                g, h = grad_hess(kind, y[keep], state[keep, m])
+                size = len(open_nodes[m]) * n_feat * n_bins
+                idx = ((slot[keep][:, None] * n_feat + np.arange(n_feat)[None, :]) * n_bins + bins[keep]).ravel()
+                parts = [
+                    np.bincount(idx, weights=np.repeat(g, n_feat), minlength=size),
+                    np.bincount(idx, weights=np.repeat(h, n_feat), minlength=size),
+                    np.bincount(idx, minlength=size).astype(np.float64),
+                ]
+                if m in acc:
+                    for a, b in zip(acc[m], parts):
+                        a += b
+                else:
+                    acc[m] = parts
+        for m, (gs, hs, ns) in acc.items():
+            nz = np.nonzero(ns)[0]
+            yield pd.DataFrame(
+                {
+                    "model": np.full(nz.size, m, dtype=np.int32),
+                    "cell": nz.astype(np.int64),
+                    "g": gs[nz],
+                    "h": hs[nz],
+                    "n": ns[nz],
+                }
+            )
+
+    return run
+
+
+SPLIT_SCHEMA = (
+    "model int, node long, gain double, feature int, bin int, "
+    "gl double, hl double, nl double, gt double, ht double, nt double"
+)
+
+
+def _split_step(p: BoostParams, open_nodes, n_feat: int, n_bins: int):
+    """Grouped by model: the best (feature, bin) of every open node of that model.
+
+    The histogram of one model is bounded by open nodes x features x bins,
+    whatever the row count, so one task per model scans it in numpy.
+    """
+    kind, l2 = p.kind, p.l2
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        model = int(pdf["model"].iloc[0])
+        nodes = np.asarray(open_nodes[model], dtype=np.int64)
+        size = nodes.size * n_feat * n_bins
+        cells = pdf["cell"].to_numpy()
+        dense = np.stack(
+            [np.bincount(cells, weights=pdf[c].to_numpy(), minlength=size) for c in ("g", "h", "n")]
+        ).reshape(3, nodes.size, n_feat, n_bins)
+        cum = np.cumsum(dense, axis=3)
+        G, H, N = cum[0], cum[1], cum[2]
+        Gt, Ht, Nt = G[:, :, -1:], H[:, :, -1:], N[:, :, -1:]
+        GR, HR, NR = Gt - G, Ht - H, Nt - N
+        gain = node_score(kind, G, H, N, l2) + node_score(kind, GR, HR, NR, l2) - node_score(kind, Gt, Ht, Nt, l2)
+        r = np.arange(nodes.size)
+        if kind == "symmetric":
+            total = gain.sum(axis=0)
+            total[:, -1] = -np.inf
+            flat = int(np.argmax(total))
+            f, b = divmod(flat, n_bins)
+            fs, bs, gains = np.full(nodes.size, f), np.full(nodes.size, b), np.full(nodes.size, total[f, b])
+        else:
+            valid = (N >= p.min_leaf_rows) & (NR >= p.min_leaf_rows)
+            valid &= (H >= p.min_child_hessian) & (HR >= p.min_child_hessian)
+            valid[:, :, -1] = False
+            gain = np.where(valid, gain, -np.inf).reshape(nodes.size, n_feat * n_bins)
+            flat = np.argmax(gain, axis=1)
+            fs, bs = np.divmod(flat, n_bins)
+            gains = gain[r, flat]
+        return pd.DataFrame(
+            {
+                "model": model, "node": nodes, "gain": gains, "feature": fs.astype(np.int32), "bin": bs.astype(np.int32),
+                "gl": G[r, fs, bs], "hl": H[r, fs, bs], "nl": N[r, fs, bs],
+                "gt": Gt[r, 0, 0], "ht": Ht[r, 0, 0], "nt": Nt[r, 0, 0],
+            }
+        )
+
+    return run
+
+
+def _materialize(state: DataFrame, kind: str, pending) -> DataFrame:
+    """Fold the pending trees into the stored state and checkpoint it."""
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            bins = np.vstack(pdf["bins"].to_numpy()).astype(np.int64)
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            new = apply_pending(kind, np.vstack(pdf["state"].to_numpy()).astype(np.float64), bins, y, pending)
+            out = pdf.drop(columns=["state"]).copy()
+            out["state"] = list(new)
+            yield out
+
+    schema = state.schema.simpleString()[len("struct<"):-1].replace(":", " ")
+    return state.mapInPandas(run, schema).checkpoint(eager=True)
+
+
+# ---------------------------------------------------------------- binning
+
+
+def quantile_edges(data: DataFrame, n_feat: int, max_bins: int) -> list[np.ndarray]:
+    """Per feature, sorted distinct quantile cut points (one aggregate job)."""
+    probs = [i / max_bins for i in range(1, max_bins)]
+    aggs = [F.percentile_approx(F.col("features")[j], probs, 10_000).alias(f"q{j}") for j in range(n_feat)]
+    row = data.agg(*aggs).first()
+    return [np.unique(np.asarray(row[f"q{j}"] or [], dtype=np.float64)) for j in range(n_feat)]
+
+
+def binned(data: DataFrame, edges: list[np.ndarray]) -> DataFrame:
+    """Add ``bins``: bin index per feature; bin b holds values in (edge[b-1], edge[b]]."""
+
+    def run(batches):
+        for pdf in batches:
+            x = np.vstack(pdf["features"].to_numpy()).astype(np.float64) if len(pdf) else np.zeros((0, len(edges)))
+            b = np.column_stack([np.searchsorted(edges[j], x[:, j], side="left") for j in range(len(edges))]) if len(pdf) else np.zeros((0, len(edges)), dtype=np.int64)
+            out = pdf.drop(columns=["features"]).copy()
+            out["bins"] = list(b.astype(np.int32))
+            yield out
+
+    cols = [c for c in data.columns if c != "features"]
+    schema = ", ".join(f"{c} {data.schema[c].dataType.simpleString()}" for c in cols) + ", bins array<int>"
+    return data.mapInPandas(run, schema)
+
+
+# ---------------------------------------------------------------- training
+
+
+@dataclass
+class BoostedModel:
+    params: BoostParams
+    edges: list[np.ndarray]
+    trees: list[list[Tree]]  # per model
+    init: np.ndarray
+    alphas: list[list[float]]
+
+
+def _init_state(p: BoostParams, y_means: np.ndarray, n_train: np.ndarray) -> np.ndarray:
+    if p.kind == "adaboost":
+        return -np.log(np.maximum(n_train, 1))
+    q = np.clip(y_means, 1e-12, 1 - 1e-12)
+    return np.log(q / (1 - q))
+
+
+def _leaf_value(p: BoostParams, G: float, H: float) -> float:
+    if p.kind == "gbm":
+        return -p.learning_rate * G / H if H > 1e-12 else 0.0
+    return -p.learning_rate * G / (H + p.l2) if (H + p.l2) > 0 else 0.0
+
+
+def fit_boosted(data: DataFrame, p: BoostParams, mode: str = "cv", n_models: int | None = None):
+    """Train all models; return (model, state DataFrame with final running values).
+
+    ``data`` has row_id, fold, part, label, features.
+    """
+    spark = data.sparkSession
+    checkpoint_dir(spark)
+    base = data.select("row_id", "fold", "part", "label", "features")
+    n_feat = len(base.first()["features"])
+    if n_models is None:
+        n_models = (base.agg(F.max("fold")).first()[0] + 1) if mode == "cv" else 1
+    edges = quantile_edges(base, n_feat, p.max_bins)
+    n_bins = max(len(e) for e in edges) + 1
+    # Per model: training rows and positive share, for the starting values.
+    stats = base.groupBy("fold", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).collect()
+    n_train = np.zeros(n_models)
+    pos = np.zeros(n_models)
+    for r in stats:
+        member = train_mask(np.array([r["fold"]]), np.array([r["part"]]), n_models, mode)[0]
+        n_train += member * r["n"]
+        pos += member * r["pos"]
+    init = _init_state(p, pos / np.maximum(n_train, 1), n_train)
+    init_lit = F.array(*[F.lit(float(v)) for v in init])
+    # Partitions sized to the data: each level's job costs one task per partition.
+    n_rows = sum(r["n"] for r in stats)
+    n_parts = max(1, min(base.rdd.getNumPartitions(), math.ceil(n_rows / ROWS_PER_PARTITION)))
+    state = binned(base.repartition(n_parts), edges).withColumn("state", init_lit).checkpoint(eager=True)
+
+    all_trees: list[list[Tree]] = [[] for _ in range(n_models)]
+    alphas: list[list[float]] = [[] for _ in range(n_models)]
+    pending: list[list] = [[] for _ in range(n_models)]
+    done = [False] * n_models
+    for t in range(p.n_trees):
+        if all(done):
+            break
+        trees = [Tree() for _ in range(n_models)]
+        grow_tree(state, p, mode, n_models, trees, n_feat, n_bins, done, pending)
+        for m in range(n_models):
+            if done[m]:
+                continue
+            tree = trees[m]
+            if p.kind == "adaboost":
+                err = tree.gain[0]  # the stump's weighted error
+                if len(tree.feature) == 1 or err <= 0 or err >= 0.5:
+                    if len(tree.feature) > 1 and err <= 0:
+                        all_trees[m].append(tree)
+                        alphas[m].append(1.0)
+                    done[m] = True
+                    continue
+                alpha = p.learning_rate * math.log((1 - err) / err)
+                norm = math.log((1 - err) + err * math.exp(alpha))
+                alphas[m].append(alpha)
+                all_trees[m].append(tree)
+                pending[m].append((tree.arrays(), alpha, norm))
+                continue
+            if len(tree.feature) == 1 and tree.value[0] == 0.0:
+                done[m] = True
+                continue
+            all_trees[m].append(tree)
+            pending[m].append((tree.arrays(), 0.0, 0.0))
+        if (t + 1) % CHECKPOINT_EVERY == 0 and any(pending):
+            state = _materialize(state, p.kind, pending)
+            pending = [[] for _ in range(n_models)]
+    if any(pending):
+        state = _materialize(state, p.kind, pending)
+    return BoostedModel(p, edges, all_trees, init, alphas), state
+
+
+def _best_splits(state: DataFrame, p: BoostParams, mode: str, n_models: int, trees, open_nodes, n_feat, n_bins, pending):
+    hist = state.mapInPandas(
+        _hist_step(p.kind, n_models, mode, trees, open_nodes, n_feat, n_bins, pending),
+        "model int, cell long, g double, h double, n double",
+    )
+    # One reducer per model: its histogram is bounded by nodes x features x bins.
+    best = hist.repartition(n_models, "model").groupBy("model").applyInPandas(
+        _split_step(p, open_nodes, n_feat, n_bins), SPLIT_SCHEMA
+    )
+    return best.collect()
+
+
+def grow_tree(state, p: BoostParams, mode: str, n_models: int, trees: list[Tree], n_feat: int, n_bins: int, done, pending):
+    """Grow one tree per model in place, one Spark job per level."""
+    if p.kind == "leafwise":
+        return _grow_leafwise(state, p, mode, n_models, trees, n_feat, n_bins, done, pending)
+    open_nodes = [[0] if not done[m] else [] for m in range(n_models)]
+    for depth in range(p.max_depth):
+        if not any(open_nodes):
+            break
+        rows = _best_splits(state, p, mode, n_models, trees, open_nodes, n_feat, n_bins, pending)
+        by_model: dict[int, list] = {}
+        for r in rows:
+            by_model.setdefault(r["model"], []).append(r)
+        next_open = [[] for _ in range(n_models)]
+        for m, rs in by_model.items():
+            tree = trees[m]
+            if p.kind == "symmetric":
+                # One split for the whole level: the (feature, bin) with the best summed gain.
+                for r in sorted(rs, key=lambda r: r["node"]):
+                    left, right = tree.split(int(r["node"]), int(r["feature"]), int(r["bin"]), float(r["gain"]))
+                    _set_children(tree, p, left, right, r)
+                    next_open[m] += [left, right]
+                continue
+            for r in sorted(rs, key=lambda r: r["node"]):
+                node = r["node"]
+                if depth == 0:
+                    tree.value[0] = _leaf_value(p, r["gt"], r["ht"])
+                if not np.isfinite(r["gain"]) or r["gain"] <= 1e-12:
+                    continue
+                left, right = tree.split(int(node), int(r["feature"]), int(r["bin"]), float(r["gain"]))
+                _set_children(tree, p, left, right, r)
+                if p.kind == "adaboost":
+                    tree.gain[0] = _stump_error(r)
+                next_open[m] += [left, right]
+        open_nodes = next_open
+    return trees
+
+
+def _set_children(tree: Tree, p: BoostParams, left: int, right: int, r) -> None:
+    gl, hl, nl = r["gl"], r["hl"], r["nl"]
+    gr, hr, nr = r["gt"] - gl, r["ht"] - hl, r["nt"] - nl
+    if p.kind == "adaboost":
+        tree.value[left] = 1.0 if gl > hl - gl else 0.0
+        tree.value[right] = 1.0 if gr > hr - gr else 0.0
+    else:
+        tree.value[left] = _leaf_value(p, gl, hl)
+        tree.value[right] = _leaf_value(p, gr, hr)
+
+
+def _stump_error(r) -> float:
+    gl, hl = r["gl"], r["hl"]
+    gr, hr = r["gt"] - gl, r["ht"] - hl
+    wrong = min(gl, hl - gl) + min(gr, hr - gr)
+    return float(wrong / r["ht"]) if r["ht"] > 0 else 0.0
+
+
+def _grow_leafwise(state, p: BoostParams, mode, n_models, trees, n_feat, n_bins, done, pending):
+    """Best-first growth, exact: candidate splits are computed level by level
+    for every splittable node, and the greedy best-leaf selection is replayed
+    until it never needs a leaf whose split is still unknown."""
+    cand = [Tree() for _ in range(n_models)]
+    known: list[dict[int, dict]] = [dict() for _ in range(n_models)]
+    open_nodes = [[0] if not done[m] else [] for m in range(n_models)]
+    finished = [done[m] for m in range(n_models)]
+    for _ in range(p.max_depth + 1):
+        if not any(open_nodes):
+            break
+        rows = _best_splits(state, p, mode, n_models, cand, open_nodes, n_feat, n_bins, pending)
+        per = {(r["model"], r["node"]): r for r in rows}
+        next_open = [[] for _ in range(n_models)]
+        for (m, node), r in sorted(per.items()):
+            known[m][node] = r
+            if np.isfinite(r["gain"]) and r["gain"] > 1e-12 and cand[m].depth[node] < p.max_depth:
+                left, right = cand[m].split(int(node), int(r["feature"]), int(r["bin"]), float(r["gain"]))
+                next_open[m] += [left, right]
+        for m in range(n_models):
+            if finished[m]:
+                next_open[m] = []
+                continue
+            ok = _replay_leafwise(cand[m], known[m], p, trees[m])
+            if ok:
+                finished[m] = True
+                next_open[m] = []
+        open_nodes = next_open
+    for m in range(n_models):
+        if not finished[m] and not done[m]:
+            _replay_leafwise(cand[m], known[m], p, trees[m], force=True)
+    return trees
+
+
+def _replay_leafwise(cand: Tree, known: dict, p: BoostParams, out: Tree, force: bool = False) -> bool:
+    """Greedy best-leaf selection over candidate splits; False if it needs an unknown leaf."""
+    if 0 not in known:
+        return force
+    root = known[0]
+    fresh = Tree()
+    fresh.value[0] = _leaf_value(p, root["gt"], root["ht"])
+    mapping = {0: 0}  # candidate node -> output node
+    frontier = [0]
+    n_leaves = 1
+    while n_leaves < p.max_leaves:
+        best, best_gain = None, 1e-12
+        for c in frontier:
+            if c not in known:
+                if not force:
+                    return False
+                continue
+            r = known[c]
+            splittable = cand.left[c] >= 0 if c < len(cand.left) else False
+            if splittable and r["gain"] > best_gain:
+                best, best_gain = c, r["gain"]
+        if best is None:
+            break
+        r = known[best]
+        left, right = fresh.split(mapping[best], int(r["feature"]), int(r["bin"]), float(r["gain"]))
+        _set_children(fresh, p, left, right, r)
+        mapping[cand.left[best]], mapping[cand.right[best]] = left, right
+        frontier.remove(best)
+        frontier += [cand.left[best], cand.right[best]]
+        n_leaves += 1
+    for attr in ("feature", "bin", "left", "right", "value", "depth", "gain"):
+        setattr(out, attr, getattr(fresh, attr))
+    return True
+
+
+# ---------------------------------------------------------------- outputs
+
+
+def out_of_fold_scores(model: BoostedModel, state: DataFrame) -> DataFrame:
+    """row_id, fold, score, prediction from the final state (each row's own fold model)."""
+    kind = model.params.kind
+    if kind == "adaboost":
+        return _adaboost_scores(model, state)
+    k = len(model.trees)
+    m = F.least(F.col("fold"), F.lit(k - 1))
+    margin = F.element_at(F.col("state"), m + 1)
+    score = 1.0 / (1.0 + F.exp(-margin))
+    return state.select("row_id", "fold", score.alias("score")).withColumn(
+        "prediction", F.when(F.col("score") > 0.5, 1).otherwise(0)
+    )
+
+
+def _adaboost_scores(model: BoostedModel, state: DataFrame) -> DataFrame:
+    trees = [[t.arrays() for t in ts] for ts in model.trees]
+    alphas = model.alphas
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            bins = np.vstack(pdf["bins"].to_numpy()).astype(np.int64)
+            folds = pdf["fold"].to_numpy()
+            score = np.zeros(len(pdf))
+            for m in np.unique(folds):
+                mask = folds == m
+                mm = min(int(m), len(trees) - 1)
+                total = sum(alphas[mm]) or 1.0
+                vote = np.zeros(mask.sum())
+                for arr, a in zip(trees[mm], alphas[mm]):
+                    vote += a * arr[4][route(arr, bins[mask])]
+                score[mask] = vote / total
+            yield pd.DataFrame(
+                {"row_id": pdf["row_id"].to_numpy(), "fold": folds.astype(np.int32), "score": score,
+                 "prediction": (score > 0.5).astype(np.int32)}
+            )
+
+    return state.select("row_id", "fold", "bins").mapInPandas(run, "row_id long, fold int, score double, prediction int")
+
+
+def split_counts(model: BoostedModel, n_feat: int, m: int = 0) -> np.ndarray:
+    counts = np.zeros(n_feat)
+    for t in model.trees[m]:
+        for f, left in zip(t.feature, t.left):
+            if left >= 0:
+                counts[f] += 1
+    return counts
+
+
+def gain_importances(model: BoostedModel, n_feat: int, m: int = 0) -> np.ndarray:
+    """Total split gain per feature over all trees, normalized to sum to 1."""
+    total = np.zeros(n_feat)
+    for t in model.trees[m]:
+        for f, left, g in zip(t.feature, t.left, t.gain):
+            if left >= 0:
+                total[f] += g
+    s = total.sum()
+    return total / s if s > 0 else total

@@ -7,13 +7,16 @@ same predictions.
 
 from __future__ import annotations
 
+import dataclasses
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlens.ml import builtin
+from scoutlens.ml import boosting, builtin
+from scoutlens.ml.boosting import BoostParams, fit_boosted, out_of_fold_scores
 from scoutlens.ml.knn import knn_out_of_fold, nearest_neighbours
+from scoutlens.ml.svm import rbf_svm
 from scoutlens.ml.crossval import cross_val_predict, typed_predictions
 from scoutlens.ml.linear import ALL, fit_logistic, fold_standardizers, predict_logistic
 from scoutlens.operators.metrics import binary_metrics, mean_over_folds
@@ -193,3 +196,98 @@ d AS (SELECT q.row_id, c.row_id AS neighbor_row_id,
 r AS (SELECT *, row_number() OVER (PARTITION BY row_id ORDER BY d2, neighbor_row_id) AS rk FROM d)
 SELECT row_id, CAST(rk AS INTEGER) AS rank, neighbor_row_id, sqrt(d2) AS distance FROM r WHERE rk <= 5
 """
+
+
+def _boosted_out_of_fold(spark: SparkSession, data_dir: str, params: BoostParams) -> DataFrame:
+    model, state = fit_boosted(model_input(spark, data_dir), params, mode="cv")
+    return typed_predictions(out_of_fold_scores(model, state))
+
+
+def cv_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of discrete AdaBoost (SAMME) over 50 Gini stumps."""
+    return _boosted_out_of_fold(spark, data_dir, boosting.ADABOOST)
+
+
+def cv_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of 100 depth-3 gradient-boosted regression trees on log loss."""
+    return _boosted_out_of_fold(spark, data_dir, boosting.GBM)
+
+
+def cv_boost_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of second-order boosting grown level by level."""
+    return _boosted_out_of_fold(spark, data_dir, boosting.DEPTHWISE)
+
+
+def cv_boost_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of second-order boosting grown by best leaf."""
+    return _boosted_out_of_fold(spark, data_dir, boosting.LEAFWISE)
+
+
+def cv_boost_symmetric(spark: SparkSession, data_dir: str, learning_rate: float = 0.03) -> DataFrame:
+    """Out-of-fold predictions of second-order boosting with symmetric (oblivious) trees."""
+    params = dataclasses.replace(boosting.SYMMETRIC, learning_rate=learning_rate)
+    return _boosted_out_of_fold(spark, data_dir, params)
+
+
+def _boosted_importance(spark: SparkSession, data_dir: str, params: BoostParams, kind: str) -> DataFrame:
+    data = model_input(spark, data_dir)
+    model, _ = fit_boosted(data, params, mode="holdout")
+    n_feat = _n_features(data)
+    values = boosting.split_counts(model, n_feat) if kind == "split_count" else boosting.gain_importances(model, n_feat)
+    return _importance_frame(spark, feature_labels(spark, data_dir), values.tolist())
+
+
+def importance_split_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split counts per feature of leaf-wise boosting fitted on the training part."""
+    return _boosted_importance(spark, data_dir, boosting.LEAFWISE, "split_count")
+
+
+def importance_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized impurity decrease per feature of gradient boosting fitted on the training part."""
+    return _boosted_importance(spark, data_dir, boosting.GBM, "gain")
+
+
+def cv_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold predictions of a Gaussian-kernel SVM (C = 1, gamma from the data)."""
+    return cross_val_predict(model_input(spark, data_dir), rbf_svm())
+
+
+# Model name -> out-of-fold prediction job, in leaderboard order.
+CLASSIFIERS = {
+    "lr": cv_logistic_regression,
+    "knn": cv_knn,
+    "svc": cv_rbf_svm,
+    "cart": cv_decision_tree,
+    "rf": cv_random_forest,
+    "adaboost": cv_adaboost,
+    "gbm": cv_gradient_boosting,
+    "boost_depthwise": cv_boost_depthwise,
+    "boost_leafwise": cv_boost_leafwise,
+    "boost_symmetric": cv_boost_symmetric,
+}
+
+
+def compare_classifiers_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard: ten classifiers x five metrics, mean over 10 stratified folds.
+
+    Each model is fitted once per fold; all metrics come from the same
+    checkpointed out-of-fold predictions, in one grouped pass.
+    """
+    data = model_input(spark, data_dir)
+    preds = {name: job(spark, data_dir).checkpoint(eager=True) for name, job in CLASSIFIERS.items()}
+    return leaderboard(preds, data)
+
+
+def explain_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature importances of rf, boost_leafwise, cart and gbm fitted on the 80% training part."""
+    parts = {
+        "rf": importance_forest(spark, data_dir),
+        "boost_leafwise": importance_split_count(spark, data_dir),
+        "cart": importance_tree(spark, data_dir),
+        "gbm": importance_boosting(spark, data_dir),
+    }
+    out = None
+    for name, df in parts.items():
+        tagged = df.select(F.lit(name).alias("model"), "feature", "importance", "rank")
+        out = tagged if out is None else out.unionByName(tagged)
+    return out

@@ -8,20 +8,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def get_session(app_name: str = "scoutlens", master: str | None = None) -> SparkSession:
+def get_session(
+    app_name: str = "scoutlens", master: str | None = None, driver_memory: str | None = None
+) -> SparkSession:
     """Return a session configured the way the jobs expect.
 
     On a cluster ``master`` stays ``None`` and the submitter's settings win;
-    locally it defaults to all cores.
+    ``driver_memory`` matters only for local runs, where the driver JVM also
+    runs the tasks.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = (
         builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     use_utc(spark)
