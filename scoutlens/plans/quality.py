@@ -173,8 +173,8 @@ DROP_DUPLICATE_RATINGS_SQL = "SELECT DISTINCT * FROM ratings"
 
 DUPLICATE_VERDICT_KEYS_SQL = """
 SELECT task_response_id, match_id, evaluator_id, player_id, count(*) AS n_rows,
-       CAST(len(list_sort(list_distinct(list(lbl) FILTER (WHERE lbl IS NOT NULL)))) AS BIGINT) AS n_labels,
-       list_sort(list_distinct(list(lbl) FILTER (WHERE lbl IS NOT NULL))) AS labels
+       CAST(COALESCE(len(list_distinct(list(lbl) FILTER (WHERE lbl IS NOT NULL))), 0) AS BIGINT) AS n_labels,
+       COALESCE(list_sort(list_distinct(list(lbl) FILTER (WHERE lbl IS NOT NULL))), []::VARCHAR[]) AS labels
 FROM (SELECT *, CASE WHEN lower(trim(potential_label)) IN ('average', 'highlighted', 'below_average')
                      THEN lower(trim(potential_label)) END AS lbl FROM potential_labels) v
 GROUP BY task_response_id, match_id, evaluator_id, player_id
