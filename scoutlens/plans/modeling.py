@@ -49,9 +49,13 @@ def lr_out_of_fold(data: DataFrame, C: float = 1.0, transforms: dict | None = No
     return typed_predictions(preds.join(data.select("row_id", "fold"), "row_id"))
 
 
-def cv_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def _input(spark: SparkSession, data_dir: str, data: DataFrame | None) -> DataFrame:
+    return data if data is not None else model_input(spark, data_dir)
+
+
+def cv_logistic_regression(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of L2 logistic regression (C = 1)."""
-    return lr_out_of_fold(model_input(spark, data_dir))
+    return lr_out_of_fold(_input(spark, data_dir, data))
 
 
 def cv_with_fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +66,14 @@ def cv_with_fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_over_folds(per_fold, []).select("metric", "score")
 
 
-def cv_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_decision_tree(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of one unpruned Gini tree."""
-    return cross_val_predict(model_input(spark, data_dir), builtin.decision_tree())
+    return cross_val_predict(_input(spark, data_dir, data), builtin.decision_tree())
 
 
-def cv_random_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def cv_random_forest(spark: SparkSession, data_dir: str, data: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """Out-of-fold predictions of a 100-tree random forest."""
-    data = model_input(spark, data_dir)
+    data = _input(spark, data_dir, data)
     return cross_val_predict(data, builtin.random_forest(n_features=_n_features(data), seed=seed))
 
 
@@ -93,19 +97,19 @@ def _importance_frame(spark: SparkSession, names: list[str], values: list[float]
     return df.withColumn("rank", F.row_number().over(w).cast("int")).drop("pos")
 
 
-def _train_part(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_input(spark, data_dir).where(F.col("part") == "train")
+def _train_part(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
+    return _input(spark, data_dir, data).where(F.col("part") == "train")
 
 
-def importance_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_tree(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Gini importances of one unpruned tree fitted on the training part."""
-    model = builtin.decision_tree().fit(_train_part(spark, data_dir))
+    model = builtin.decision_tree().fit(_train_part(spark, data_dir, data))
     return _importance_frame(spark, feature_labels(spark, data_dir), model.featureImportances.toArray().tolist())
 
 
-def importance_forest(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+def importance_forest(spark: SparkSession, data_dir: str, data: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """Mean Gini importances of the random forest fitted on the training part."""
-    train = _train_part(spark, data_dir)
+    train = _train_part(spark, data_dir, data)
     model = builtin.random_forest(n_features=_n_features(train), seed=seed).fit(train)
     return _importance_frame(spark, feature_labels(spark, data_dir), model.featureImportances.toArray().tolist())
 
@@ -159,9 +163,9 @@ def score_unlabeled_assessments(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def cv_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def cv_knn(spark: SparkSession, data_dir: str, data: DataFrame | None = None, k: int = 5) -> DataFrame:
     """Out-of-fold predictions of a 5-nearest-neighbour vote (exact, Euclidean)."""
-    return typed_predictions(knn_out_of_fold(model_input(spark, data_dir), k))
+    return typed_predictions(knn_out_of_fold(_input(spark, data_dir, data), k))
 
 
 def similar_players_knn(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -198,58 +202,62 @@ SELECT row_id, CAST(rk AS INTEGER) AS rank, neighbor_row_id, sqrt(d2) AS distanc
 """
 
 
-def _boosted_out_of_fold(spark: SparkSession, data_dir: str, params: BoostParams) -> DataFrame:
-    model, state = fit_boosted(model_input(spark, data_dir), params, mode="cv")
+def _boosted_out_of_fold(spark: SparkSession, data_dir: str, params: BoostParams, data: DataFrame | None) -> DataFrame:
+    model, state = fit_boosted(_input(spark, data_dir, data), params, mode="cv")
     return typed_predictions(out_of_fold_scores(model, state))
 
 
-def cv_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_adaboost(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of discrete AdaBoost (SAMME) over 50 Gini stumps."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.ADABOOST)
+    return _boosted_out_of_fold(spark, data_dir, boosting.ADABOOST, data)
 
 
-def cv_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_gradient_boosting(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of 100 depth-3 gradient-boosted regression trees on log loss."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.GBM)
+    return _boosted_out_of_fold(spark, data_dir, boosting.GBM, data)
 
 
-def cv_boost_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_boost_depthwise(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of second-order boosting grown level by level."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.DEPTHWISE)
+    return _boosted_out_of_fold(spark, data_dir, boosting.DEPTHWISE, data)
 
 
-def cv_boost_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_boost_leafwise(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of second-order boosting grown by best leaf."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.LEAFWISE)
+    return _boosted_out_of_fold(spark, data_dir, boosting.LEAFWISE, data)
 
 
-def cv_boost_symmetric(spark: SparkSession, data_dir: str, learning_rate: float = 0.03) -> DataFrame:
+def cv_boost_symmetric(
+    spark: SparkSession, data_dir: str, data: DataFrame | None = None, learning_rate: float = 0.03
+) -> DataFrame:
     """Out-of-fold predictions of second-order boosting with symmetric (oblivious) trees."""
     params = dataclasses.replace(boosting.SYMMETRIC, learning_rate=learning_rate)
-    return _boosted_out_of_fold(spark, data_dir, params)
+    return _boosted_out_of_fold(spark, data_dir, params, data)
 
 
-def _boosted_importance(spark: SparkSession, data_dir: str, params: BoostParams, kind: str) -> DataFrame:
-    data = model_input(spark, data_dir)
+def _boosted_importance(
+    spark: SparkSession, data_dir: str, params: BoostParams, kind: str, data: DataFrame | None
+) -> DataFrame:
+    data = _input(spark, data_dir, data)
     model, _ = fit_boosted(data, params, mode="holdout")
     n_feat = _n_features(data)
     values = boosting.split_counts(model, n_feat) if kind == "split_count" else boosting.gain_importances(model, n_feat)
     return _importance_frame(spark, feature_labels(spark, data_dir), values.tolist())
 
 
-def importance_split_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_split_count(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Split counts per feature of leaf-wise boosting fitted on the training part."""
-    return _boosted_importance(spark, data_dir, boosting.LEAFWISE, "split_count")
+    return _boosted_importance(spark, data_dir, boosting.LEAFWISE, "split_count", data)
 
 
-def importance_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def importance_boosting(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Normalized impurity decrease per feature of gradient boosting fitted on the training part."""
-    return _boosted_importance(spark, data_dir, boosting.GBM, "gain")
+    return _boosted_importance(spark, data_dir, boosting.GBM, "gain", data)
 
 
-def cv_rbf_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+def cv_rbf_svm(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of a Gaussian-kernel SVM (C = 1, gamma from the data)."""
-    return cross_val_predict(model_input(spark, data_dir), rbf_svm())
+    return cross_val_predict(_input(spark, data_dir, data), rbf_svm())
 
 
 # Model name -> out-of-fold prediction job, in leaderboard order.
@@ -274,17 +282,18 @@ def compare_classifiers_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpointed out-of-fold predictions, in one grouped pass.
     """
     data = model_input(spark, data_dir)
-    preds = {name: job(spark, data_dir).checkpoint(eager=True) for name, job in CLASSIFIERS.items()}
+    preds = {name: job(spark, data_dir, data).checkpoint(eager=True) for name, job in CLASSIFIERS.items()}
     return leaderboard(preds, data)
 
 
 def explain_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of rf, boost_leafwise, cart and gbm fitted on the 80% training part."""
+    data = model_input(spark, data_dir)
     parts = {
-        "rf": importance_forest(spark, data_dir),
-        "boost_leafwise": importance_split_count(spark, data_dir),
-        "cart": importance_tree(spark, data_dir),
-        "gbm": importance_boosting(spark, data_dir),
+        "rf": importance_forest(spark, data_dir, data),
+        "boost_leafwise": importance_split_count(spark, data_dir, data),
+        "cart": importance_tree(spark, data_dir, data),
+        "gbm": importance_boosting(spark, data_dir, data),
     }
     out = None
     for name, df in parts.items():
