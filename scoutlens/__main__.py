@@ -20,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run a job and write its result as parquet")
     run.add_argument("job", choices=sorted(JOBS))
     run.add_argument("--data", required=True, help="folder holding <table>.parquet files")
-    run.add_argument("--out", required=True, help="output folder (overwritten)")
+    run.add_argument("--out", required=True, help="output folder (must not exist yet)")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]; default: the submitter's")
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -28,7 +28,7 @@ def main(argv: list[str] | None = None) -> int:
             print(name)
         return 0
     spark = get_session(master=args.master)
-    JOBS[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
+    JOBS[args.job](spark, args.data).write.mode("errorifexists").parquet(args.out)
     return 0
 
 

@@ -51,16 +51,21 @@ def table_shape(df: DataFrame) -> DataFrame:
     )
 
 
-def missing_counts(df: DataFrame) -> DataFrame:
-    """column_name, n_missing (NULL, or NaN in floating-point columns)."""
+def missing_counts(df: DataFrame, with_row_count: bool = False) -> DataFrame:
+    """column_name, n_missing (NULL, or NaN in floating-point columns).
+
+    ``with_row_count`` adds n_rows, the table's row count, from the same pass.
+    """
     fields = df.schema.fields
     wide = df.agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         *[
             F.sum(is_missing(F.col(f.name), _is_double(f.dataType)).cast("long")).alias(f"c{i}")
             for i, f in enumerate(fields)
-        ]
+        ],
     )
-    return wide.select(
+    out = wide.select(
+        "n_rows",
         _stack(
             [
                 F.struct(
@@ -69,8 +74,9 @@ def missing_counts(df: DataFrame) -> DataFrame:
                 )
                 for i, f in enumerate(fields)
             ]
-        ).alias("s")
-    ).select("s.*")
+        ).alias("s"),
+    ).select("s.*", "n_rows")
+    return out if with_row_count else out.drop("n_rows")
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

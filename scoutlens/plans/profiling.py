@@ -51,20 +51,19 @@ def first_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing count, distinct count and first five values of every column.
 
-    Reads the raw join once into a cache shared by the three aggregates and
-    the top-five, then joins the four small per-column results.
+    Two aggregates over the raw join (row and missing counts in one pass,
+    distinct counts in another) and one distributed top-five; the per-column
+    results have one row per column and are joined on the column name.
     """
     joined = joined_assessments(spark, data_dir)
     types = P.column_types(spark, joined)
-    n_rows = P.table_shape(joined).select("n_rows")
-    missing = P.missing_counts(joined)
+    missing = P.missing_counts(joined, with_row_count=True)
     distinct = P.distinct_counts(joined)
     samples = P.first_values(joined, _preview_order()).drop("pos")
     return (
         types.join(missing, "column_name")
         .join(distinct, "column_name")
         .join(samples, "column_name")
-        .crossJoin(n_rows)
         .select(
             "position", "column_name", "spark_type", "n_rows", "n_missing", "n_distinct",
             "value_1", "value_2", "value_3", "value_4", "value_5",
