@@ -6,12 +6,12 @@ row: its bins, label, fold and holdout part, plus one running value per model
 
 1. every partition routes its rows through the partial tree of every model
    and adds gradient/hessian/count histograms per (model, node, feature, bin)
-   with ``np.bincount``;
-2. a shuffle on (model, feature) brings each model's histogram of one feature
-   together, where a grouped pandas step scans the bins for the best split of
-   every open node;
-3. only the best split per (model, feature, node) reaches the driver, which
-   grows the trees.
+   with ``np.bincount``, emitting one dense histogram per model as raw bytes;
+2. a shuffle on the model brings each model's partial histograms together,
+   where a grouped pandas step sums them and scans the bins for the best split
+   of every open node;
+3. only the best split per (model, node) reaches the driver, which grows the
+   trees.
 
 After each tree the state is rebuilt with the new margins (one narrow
 ``mapInPandas`` step, cached, and checkpointed every few trees to keep the
@@ -48,6 +48,9 @@ from pyspark.sql import functions as F
 from scoutlens.session import checkpoint_dir
 
 CHECKPOINT_EVERY = 20
+# Above this many bytes of partial histograms per level, they are summed by a
+# shuffle on the model instead of on the driver.
+DRIVER_HISTOGRAM_BYTES = 64 * 1024 * 1024
 ROWS_PER_PARTITION = 200_000
 
 
@@ -218,16 +221,10 @@ def _hist_step(kind: str, n_models: int, mode: str, trees: list[Tree], open_node
                         a += b
                 else:
                     acc[m] = parts
+        # One row per model: the partition's dense histogram, as raw float64 bytes.
         for m, (gs, hs, ns) in acc.items():
-            nz = np.nonzero(ns)[0]
             yield pd.DataFrame(
-                {
-                    "model": np.full(nz.size, m, dtype=np.int32),
-                    "cell": nz.astype(np.int64),
-                    "g": gs[nz],
-                    "h": hs[nz],
-                    "n": ns[nz],
-                }
+                {"model": [m], "g": [gs.tobytes()], "h": [hs.tobytes()], "n": [ns.tobytes()]}
             )
 
     return run
@@ -250,10 +247,8 @@ def _split_step(p: BoostParams, open_nodes, n_feat: int, n_bins: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         model = int(pdf["model"].iloc[0])
         nodes = np.asarray(open_nodes[model], dtype=np.int64)
-        size = nodes.size * n_feat * n_bins
-        cells = pdf["cell"].to_numpy()
         dense = np.stack(
-            [np.bincount(cells, weights=pdf[c].to_numpy(), minlength=size) for c in ("g", "h", "n")]
+            [np.sum([np.frombuffer(b, dtype=np.float64) for b in pdf[c]], axis=0) for c in ("g", "h", "n")]
         ).reshape(3, nodes.size, n_feat, n_bins)
         cum = np.cumsum(dense, axis=3)
         G, H, N = cum[0], cum[1], cum[2]
@@ -427,13 +422,20 @@ def fit_boosted(data: DataFrame, p: BoostParams, mode: str = "cv", n_models: int
 def _best_splits(state: DataFrame, p: BoostParams, mode: str, n_models: int, trees, open_nodes, n_feat, n_bins, pending):
     hist = state.mapInPandas(
         _hist_step(p.kind, n_models, mode, trees, open_nodes, n_feat, n_bins, pending),
-        "model int, cell long, g double, h double, n double",
+        "model int, g binary, h binary, n binary",
     )
+    cells = sum(len(nodes) for nodes in open_nodes) * n_feat * n_bins
+    partial_bytes = state.rdd.getNumPartitions() * cells * 3 * 8
+    split = _split_step(p, open_nodes, n_feat, n_bins)
+    if partial_bytes <= DRIVER_HISTOGRAM_BYTES:
+        # Small partials (one model-sized histogram per partition): sum them
+        # on the driver, as a tree aggregate would, and skip a shuffle stage.
+        pdf = pd.DataFrame([r.asDict() for r in hist.collect()], columns=["model", "g", "h", "n"])
+        rows = [split(group) for _, group in pdf.groupby("model")] if len(pdf) else []
+        return [r for frame in rows for r in frame.to_dict("records")]
     # One reducer per model: its histogram is bounded by nodes x features x bins.
-    best = hist.repartition(n_models, "model").groupBy("model").applyInPandas(
-        _split_step(p, open_nodes, n_feat, n_bins), SPLIT_SCHEMA
-    )
-    return best.collect()
+    best = hist.repartition(n_models, "model").groupBy("model").applyInPandas(split, SPLIT_SCHEMA)
+    return [r.asDict() for r in best.collect()]
 
 
 def grow_tree(state, p: BoostParams, mode: str, n_models: int, trees: list[Tree], n_feat: int, n_bins: int, done, pending):

@@ -70,3 +70,14 @@ def test_booster_importances(spark, planted):
     counts = boosting.split_counts(leaf, 4)
     assert counts.sum() == sum(sum(1 for l in t.left if l >= 0) for t in leaf.trees[0])
     assert np.all(counts == np.round(counts))
+
+
+def test_shuffle_and_driver_histogram_sums_agree(spark, planted, monkeypatch):
+    params = dataclasses.replace(boosting.DEPTHWISE, n_trees=3, max_depth=3)
+    model_a, state_a = boosting.fit_boosted(planted, params, mode="cv")
+    monkeypatch.setattr(boosting, "DRIVER_HISTOGRAM_BYTES", 0)
+    model_b, state_b = boosting.fit_boosted(planted.repartition(3), params, mode="cv")
+    a = {r.row_id: r.score for r in boosting.out_of_fold_scores(model_a, state_a).collect()}
+    b = {r.row_id: r.score for r in boosting.out_of_fold_scores(model_b, state_b).collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) < 1e-9
