@@ -40,7 +40,7 @@ _NAMES = {
         "player_position_changes", "label_rate_by_position", "label_rate_by_evaluator", "match_coverage",
         "player_rating_trend", "competition_label_summary", "top_players_by_attribute",
         "approx_attribute_quantiles", "roc_auc_by_attribute", "attribute_label_correlation",
-        "attribute_correlation_matrix",
+        "attribute_correlation_matrix", "verdict_mix_by_month",
     ],
     ingest: ["ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines", "infer_export_schema"],
     validation: ["holdout_split", "stratified_folds", "fold_metrics_rule_score", "mean_fold_score"],

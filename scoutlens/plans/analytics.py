@@ -162,6 +162,19 @@ def label_rate_by_evaluator(spark: SparkSession, data_dir: str) -> DataFrame:
     return _share(latest.groupBy("evaluator_id").agg(*_verdict_counts(latest)))
 
 
+def verdict_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict mix per scout and calendar month of the verdict (UTC).
+
+    Shows scouts whose standards drift over the season: a scout whose
+    highlighted share climbs or falls month by month stands out against the
+    others of the same months.
+    """
+    latest = current_verdicts(Tables(spark, data_dir).verdicts).withColumn(
+        "month", F.date_trunc("month", "labeled_at")
+    )
+    return _share(latest.groupBy("evaluator_id", "month").agg(*_verdict_counts(latest)))
+
+
 def _competition(matches: DataFrame) -> DataFrame:
     return one_row_per_match(matches).select(
         "match_id", "kickoff_at", F.lower(F.trim(F.col("competition"))).alias("competition")
@@ -408,6 +421,16 @@ SELECT competition, count(*) AS n_verdicts,
 FROM latest JOIN m USING (match_id) GROUP BY competition
 """
 
+VERDICT_MIX_BY_MONTH_SQL = "WITH " + _LATEST + """
+SELECT evaluator_id, CAST(date_trunc('month', labeled_at AT TIME ZONE 'UTC') AS TIMESTAMP) AS month,
+       count(*) AS n_verdicts,
+       count(*) FILTER (WHERE potential_label = 'average') AS n_average,
+       count(*) FILTER (WHERE potential_label = 'highlighted') AS n_highlighted,
+       count(*) FILTER (WHERE potential_label = 'below_average') AS n_below_average,
+       count(*) FILTER (WHERE potential_label = 'highlighted') / count(*) AS highlighted_share
+FROM latest GROUP BY ALL
+"""
+
 TOP_PLAYERS_BY_ATTRIBUTE_SQL = _CLEAN + """,
 per AS (SELECT attribute_id, player_id, count(*) AS n_scores, avg(attribute_value) AS mean_score
         FROM clean

@@ -53,6 +53,7 @@ def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) ->
         "player_rating_trend": analytics.PLAYER_RATING_TREND_SQL,
         "competition_label_summary": analytics.COMPETITION_LABEL_SUMMARY_SQL,
         "top_players_by_attribute": analytics.TOP_PLAYERS_BY_ATTRIBUTE_SQL,
+        "verdict_mix_by_month": analytics.VERDICT_MIX_BY_MONTH_SQL,
         "ingest_rating_exports": ingest.INGEST_RATING_EXPORTS_SQL,
         "ingest_label_exports": ingest.INGEST_LABEL_EXPORTS_SQL,
         "quarantine_export_lines": ingest.QUARANTINE_EXPORT_LINES_SQL,

@@ -22,6 +22,7 @@ from scoutlens.sources.tables import RATINGS_SCHEMA, VERDICTS_SCHEMA
 
 T0 = dt.datetime(2025, 8, 1, 12, 0, tzinfo=dt.timezone.utc)
 
+# Made-up scores and verdicts for the test:
 # task_response_id, match_id, evaluator_id, player_id, position_id, analysis_id, attribute_id, attribute_value
 SCORES = [
     (1, 10, 100, 1, 2, 1001, 9, 45.0),

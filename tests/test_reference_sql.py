@@ -52,6 +52,7 @@ JOBS = {
     "player_rating_trend": analytics.player_rating_trend,
     "competition_label_summary": analytics.competition_label_summary,
     "top_players_by_attribute": analytics.top_players_by_attribute,
+    "verdict_mix_by_month": analytics.verdict_mix_by_month,
     "ingest_rating_exports": ingest.ingest_rating_exports,
     "ingest_label_exports": ingest.ingest_label_exports,
     "quarantine_export_lines": ingest.quarantine_export_lines,
@@ -68,7 +69,7 @@ JOBS = {
 ODD_JOBS = [
     "latest_verdicts", "table_shape", "missing_counts", "distinct_counts", "position_value_counts",
     "label_value_counts", "validate_ratings", "drop_duplicate_ratings", "duplicate_verdict_keys",
-    "orphan_verdicts", "late_ratings", "label_rate_by_evaluator", "competition_label_summary",
+    "orphan_verdicts", "late_ratings", "label_rate_by_evaluator", "competition_label_summary", "verdict_mix_by_month",
     "ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines",
 ]
 

@@ -10,6 +10,7 @@ from scoutlens.sources.tables import RATINGS_SCHEMA
 def test_read_delimited_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="scoutlens-csv-")
     path = f"{folder}/scores.csv"
+    # A made-up score file for the test.
     with open(path, "w") as fh:
         fh.write("task_response_id;match_id;evaluator_id;player_id;position_id;analysis_id;attribute_id;attribute_value\n")
         fh.write("4915;62935;177676;1361061;2;12818495;4322;56.0\n")
@@ -24,4 +25,4 @@ def test_read_delimited_round_trip(spark):
 
 
 def test_job_registry_is_complete():
-    assert len(JOBS) == 82
+    assert len(JOBS) == 83
