@@ -50,7 +50,7 @@ from scoutlens.session import checkpoint_dir
 CHECKPOINT_EVERY = 20
 # Above this many bytes of partial histograms per level, they are summed by a
 # shuffle on the model instead of on the driver.
-DRIVER_HISTOGRAM_BYTES = 64 * 1024 * 1024
+DRIVER_HISTOGRAM_BYTES = 16 * 1024 * 1024
 ROWS_PER_PARTITION = 200_000
 
 
