@@ -43,3 +43,23 @@ def test_verdict_stream_restart_changes_nothing(spark, small_dir):
     expected = collect_frame(assessments.latest_verdicts(spark, small_dir))
     assert_same_rows(first, expected)
     assert_same_rows(again, expected)
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
+    from scoutlens.plans import incremental
+
+    work = tempfile.mkdtemp(prefix="scoutlens-refresh-")
+    refreshed = collect_frame(incremental.refresh_feature_table_incremental(spark, small_dir, work_dir=work))
+    assert_same_rows(refreshed, collect_frame(features.pivot_mean(spark, small_dir)))
+    # Merging the same later rows into the refreshed table again changes nothing.
+    from scoutlens.sources.tables import Tables
+
+    t = Tables(spark, small_dir)
+    cut = F.lit("2026-01-01 00:00:00").cast("timestamp")
+    current = spark.read.parquet(f"{work}/current")
+    again = incremental.refresh_profile_table(
+        spark, current, t.ratings, t.verdicts,
+        t.ratings.where(F.col("submitted_at") >= cut), t.verdicts.where(F.col("labeled_at") >= cut),
+        t.catalog.outfield,
+    )
+    assert_same_rows(collect_frame(again), refreshed)
