@@ -8,7 +8,6 @@ not hold yet makes a rerun, or a resume after a stop, add nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scoutlens.sources import exports as X
 from scoutlens.sources.tables import Tables

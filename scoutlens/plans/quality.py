@@ -12,7 +12,7 @@ from scoutlens.plans.assessments import (
     current_scores,
     current_verdicts,
 )
-from scoutlens.sources.tables import ASSESSMENT_KEY, RATING_COLUMNS, AttributeCatalog, Tables
+from scoutlens.sources.tables import ASSESSMENT_KEY, AttributeCatalog, Tables
 
 # Rules in the order they are checked; a row is flagged with the first it breaks.
 RULES = [
