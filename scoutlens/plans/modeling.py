@@ -8,6 +8,7 @@ same predictions.
 from __future__ import annotations
 
 import dataclasses
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -275,26 +276,46 @@ CLASSIFIERS = {
 }
 
 
+def run_concurrently(jobs: dict, max_workers: int | None = None) -> dict:
+    """Run independent driver-side jobs from parallel threads.
+
+    Iterative fits submit many small Spark jobs one after another; running the
+    models side by side lets the scheduler overlap them instead of leaving the
+    executors idle between one model's steps.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers or len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def compare_classifiers_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaderboard: ten classifiers x five metrics, mean over 10 stratified folds.
 
     Each model is fitted once per fold; all metrics come from the same
-    checkpointed out-of-fold predictions, in one grouped pass.
+    checkpointed out-of-fold predictions, in one grouped pass. The ten models
+    train concurrently over one shared, checkpointed model input.
     """
     data = model_input(spark, data_dir)
-    preds = {name: job(spark, data_dir, data).checkpoint(eager=True) for name, job in CLASSIFIERS.items()}
-    return leaderboard(preds, data)
+    preds = run_concurrently(
+        {
+            name: (lambda job=job: job(spark, data_dir, data).checkpoint(eager=True))
+            for name, job in CLASSIFIERS.items()
+        }
+    )
+    return leaderboard({name: preds[name] for name in CLASSIFIERS}, data)
 
 
 def explain_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of rf, boost_leafwise, cart and gbm fitted on the 80% training part."""
     data = model_input(spark, data_dir)
-    parts = {
-        "rf": importance_forest(spark, data_dir, data),
-        "boost_leafwise": importance_split_count(spark, data_dir, data),
-        "cart": importance_tree(spark, data_dir, data),
-        "gbm": importance_boosting(spark, data_dir, data),
-    }
+    parts = run_concurrently(
+        {
+            "rf": lambda: importance_forest(spark, data_dir, data),
+            "boost_leafwise": lambda: importance_split_count(spark, data_dir, data),
+            "cart": lambda: importance_tree(spark, data_dir, data),
+            "gbm": lambda: importance_boosting(spark, data_dir, data),
+        }
+    )
     out = None
     for name, df in parts.items():
         tagged = df.select(F.lit(name).alias("model"), "feature", "importance", "rank")
