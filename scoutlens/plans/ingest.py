@@ -40,10 +40,13 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a committed table is at ``path`` (a folder holding parquet files)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hadoop_path):
+        return False
+    return any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(hadoop_path))
 
 
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> int:

@@ -74,3 +74,19 @@ def test_inferred_types(spark):
     assert got[("scout_attributes", "match_id")] == "BIGINT"
     assert got[("scout_attributes", "attribute_value")] == "STRING"
     assert got[("potential_labels", "potential_label")] == "STRING"
+
+
+def test_ingest_writer_is_idempotent(spark, small_dir):
+    import tempfile
+
+    from scoutlens.plans import ingest
+    from scoutlens.sources.tables import Tables
+
+    out = tempfile.mkdtemp(prefix="scoutlens-ingest-")
+    lines = Tables(spark, small_dir).export_lines
+    first = ingest.ingest_exports(spark, lines, out)
+    again = ingest.ingest_exports(spark, lines, out)
+    assert again == {"ratings": 0, "potential_labels": 0, "quarantine": 0}
+    assert spark.read.parquet(f"{out}/ratings").count() == first["ratings"]
+    assert first["ratings"] == ingest.ingest_rating_exports(spark, small_dir).count()
+    assert first["quarantine"] == ingest.quarantine_export_lines(spark, small_dir).count()
