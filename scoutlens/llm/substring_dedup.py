@@ -32,12 +32,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from scoutlens.llm.words import Words, read_words, text_blocks, window_hashes
+from scoutlens.llm.words import Words, mix, read_words, text_blocks, window_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = (WINDOW_WORDS + 1) // 2
 
-MET = "doc_id long, hashes binary"
+FOUND = "part int, hashes binary, docs binary"
 CUT = StructType().add("text", StringType()).add("n_words", LongType()).add("n_removed", LongType())
 
 
@@ -52,21 +52,38 @@ def _from_planes(parts: list[bytes], kind: type) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *arrays])
 
 
-def _ranges(hashes: np.ndarray, docs: np.ndarray, ranges: int, kind: type) -> list[tuple[bytes, bytes]]:
-    """For each of ``ranges`` hash ranges, packed hashes and ids."""
-    which = (hashes >> np.uint64(32)) % np.uint64(ranges)
-    order = np.argsort(which.astype(np.uint16 if ranges < 65536 else np.int64), kind="stable")
-    edges = np.searchsorted(which[order], np.arange(ranges + 1))
+def _dealt(keys: np.ndarray, hashes: np.ndarray, docs: np.ndarray, parts: int, kind: type) -> list[tuple[bytes, bytes]]:
+    """Packed hashes and ids for each of ``parts`` tasks, dealt by the high bits of ``keys``."""
+    which = (keys >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(which.astype(np.uint16 if parts < 65536 else np.int64), kind="stable")
+    edges = np.searchsorted(which[order], np.arange(parts + 1))
     hashes, docs = hashes[order].astype(kind), docs[order]
     return [(_planes(hashes[a:b]), _planes(docs[a:b])) for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _rows_by_document(docs: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(docs, kind="stable")
-    docs, hashes = docs[order], hashes[order]
-    own, begins = np.unique(docs, return_index=True)
-    packed = [np.unique(h).tobytes() for h in np.split(hashes, begins[1:])] if len(own) else []
-    return pa.RecordBatch.from_arrays([pa.array(own, pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "hashes"])
+def _to_documents(docs: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Hashes on their way back to their documents, one row per receiving task."""
+    packed = _dealt(mix(docs.view(np.uint64)), hashes, docs, parts, hashes.dtype.type)
+    packed = [(k, h, d) for k, (h, d) in enumerate(packed) if h]
+    arrays = [pa.array([r[i] for r in packed], kind) for i, kind in enumerate([pa.int32(), pa.binary(), pa.binary()])]
+    return pa.RecordBatch.from_arrays(arrays, ["part", "hashes", "docs"])
+
+
+def _by_document(found: DataFrame, parts: int, kind: type) -> DataFrame:
+    """of_doc and hashes, one row per document that got any."""
+
+    def gather(batches):
+        batches = list(batches)
+        if batches:
+            table = pa.Table.from_batches(batches)
+            docs = _from_planes(table["docs"].to_pylist(), np.int64)
+            hashes = _from_planes(table["hashes"].to_pylist(), kind)
+            order = np.lexsort((hashes, docs))
+            own, begins = np.unique(docs[order], return_index=True)
+            packed = [h.tobytes() for h in np.split(hashes[order], begins[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(packed, pa.binary())], ["_of_doc", "_hashes"])
+
+    return found.repartitionById(parts, F.col("part")).mapInArrow(gather, "_of_doc long, _hashes binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -76,7 +93,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(block.first, len(block.offsets) - 1), read_words(block)
 
 
-def _anchors_and_probes(docs: DataFrame, ranges: int) -> DataFrame:
+def _anchors_and_probes(docs: DataFrame, parts: int) -> DataFrame:
     """Packed 7-word blocks and rolling 7-word windows, one row per block of texts and hash range."""
 
     def pack(batches):
@@ -90,8 +107,8 @@ def _anchors_and_probes(docs: DataFrame, ranges: int) -> DataFrame:
                 (k, *a, *p)
                 for k, (a, p) in enumerate(
                     zip(
-                        _ranges(hashes[anchors], ids[anchors], ranges, np.uint32),
-                        _ranges(hashes[whole], ids[whole], ranges, np.uint32),
+                        _dealt(hashes[anchors], hashes[anchors], ids[anchors], parts, np.uint32),
+                        _dealt(hashes[whole], hashes[whole], ids[whole], parts, np.uint32),
                         strict=True,
                     )
                 )
@@ -108,7 +125,7 @@ def _anchors_and_probes(docs: DataFrame, ranges: int) -> DataFrame:
     )
 
 
-def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _meet(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Blocks and probes of one hash range that met between different documents, the block in the earlier one."""
     batches = list(batches)
     if not batches:
@@ -126,9 +143,8 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     latest = np.full(len(keys), np.iinfo(np.int64).min)
     np.maximum.at(latest, slots[hit], probe_docs[hit])
     met = latest[slot_of_anchor] > anchor_docs
-    yield _rows_by_document(
-        np.concatenate([anchor_docs[met], probe_docs[hit]]), np.concatenate([anchors[met], probes[hit]])
-    )
+    docs, hashes = np.concatenate([anchor_docs[met], probe_docs[hit]]), np.concatenate([anchors[met], probes[hit]])
+    yield _to_documents(docs, hashes, parts)
 
 
 def _around(words: Words, text: int, met: np.ndarray, anchor_hashes: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -141,7 +157,7 @@ def _around(words: Words, text: int, met: np.ndarray, anchor_hashes: np.ndarray,
     return a + np.flatnonzero(begins[:-1] & whole[a:b])
 
 
-def _windows(met: DataFrame, ranges: int) -> DataFrame:
+def _windows(docs: DataFrame, parts: int) -> DataFrame:
     """Packed hashes of the 13-word windows around blocks and probes that met."""
 
     def pack(batches):
@@ -149,21 +165,21 @@ def _windows(met: DataFrame, ranges: int) -> DataFrame:
             anchor_hashes, _ = window_hashes(words, ANCHOR_WORDS)
             hashes, whole = window_hashes(words, WINDOW_WORDS)
             places, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            own = zip(rows.column("doc_id").to_pylist(), rows.column("_met").to_pylist(), strict=True)
-            for text, (doc_id, parts) in enumerate(own):
-                if parts:
-                    grams = np.frombuffer(b"".join(parts), np.uint32)
-                    places.append(_around(words, text, grams, anchor_hashes, whole))
+            own = zip(rows.column("doc_id").to_pylist(), rows.column("_hashes").to_pylist(), strict=True)
+            for text, (doc_id, met) in enumerate(own):
+                if met:
+                    places.append(_around(words, text, np.frombuffer(met, np.uint32), anchor_hashes, whole))
                     ids.append(np.full(len(places[-1]), doc_id))
-            packed = _ranges(hashes[np.concatenate(places)], np.concatenate(ids), ranges, np.uint64)
+            own = hashes[np.concatenate(places)]
+            packed = _dealt(own, own, np.concatenate(ids), parts, np.uint64)
             packed = [(k, h, d) for k, (h, d) in enumerate(packed) if h]
             arrays = [pa.array([r[i] for r in packed], t) for i, t in enumerate([pa.int32(), pa.binary(), pa.binary()])]
             yield pa.RecordBatch.from_arrays(arrays, ["part", "windows", "docs"])
 
-    return met.mapInArrow(pack, "part int, windows binary, docs binary")
+    return docs.mapInArrow(pack, "part int, windows binary, docs binary")
 
 
-def _repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeat(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
     """Windows of one hash range that also stand in an earlier document."""
     batches = list(batches)
     if not batches:
@@ -174,7 +190,7 @@ def _repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     earliest = np.full(len(keys), np.iinfo(np.int64).max)
     np.minimum.at(earliest, slots, docs)
     later = docs > earliest[slots]
-    yield _rows_by_document(docs[later], windows[later])
+    yield _to_documents(docs[later], windows[later], parts)
 
 
 @F.arrow_udf(CUT)
@@ -186,13 +202,13 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
         hashes, whole = window_hashes(words, WINDOW_WORDS)
         counts = np.diff(words.begins)
         totals.append(counts)
-        for text, parts in enumerate(repeats.slice(block.first, len(counts)).to_pylist()):
+        for text, repeated in enumerate(repeats.slice(block.first, len(counts)).to_pylist()):
             a, b = words.begins[text], words.begins[text + 1]
-            if not parts:
+            if not repeated:
                 kept.append(None)
                 removed.append(0)
                 continue
-            found = np.flatnonzero(np.isin(hashes[a:b], np.frombuffer(b"".join(parts), np.uint64)) & whole[a:b])
+            found = np.flatnonzero(np.isin(hashes[a:b], np.frombuffer(repeated, np.uint64)) & whole[a:b])
             edges = np.bincount(found, minlength=b - a + 1) - np.bincount(found + WINDOW_WORDS, minlength=b - a + 1)
             covered = np.cumsum(edges)[:-1] > 0
             removed.append(int(covered.sum()))
@@ -208,18 +224,17 @@ def _cut(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``_cut``: the text without its repeats, its words, and how many of them were removed."""
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def by_document(found: DataFrame, name: str) -> DataFrame:
-        return found.groupBy(F.col("doc_id").alias("_of_doc")).agg(F.collect_list("hashes").alias(name))
+    def together(packed: DataFrame, step) -> DataFrame:
+        return packed.repartitionById(parts, F.col("part")).mapInArrow(lambda batches: step(batches, parts), FOUND)
 
     def joined(found: DataFrame) -> DataFrame:
-        return docs.join(found, docs.doc_id == found["_of_doc"], "left").drop("_of_doc")
+        return docs.join(found, F.col("doc_id") == F.col("_of_doc"), "left").drop("_of_doc")
 
-    met = _anchors_and_probes(docs, ranges).repartitionById(ranges, F.col("part")).mapInArrow(_meet, MET)
-    windows = _windows(joined(by_document(met, "_met")), ranges)
-    repeats = windows.repartitionById(ranges, F.col("part")).mapInArrow(_repeat, MET)
-    return joined(by_document(repeats, "_repeats")).withColumn("_cut", _cut("text", "_repeats")).drop("_repeats")
+    met = _by_document(together(_anchors_and_probes(docs, parts), _meet), parts, np.uint32)
+    repeats = _by_document(together(_windows(joined(met), parts), _repeat), parts, np.uint64)
+    return joined(repeats).withColumn("_cut", _cut("text", "_hashes")).drop("_hashes")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
