@@ -150,9 +150,18 @@ def _index(shard: pa.Table) -> pa.Table:
     level = np.sqrt(np.maximum(squares.max() - squares, 0)).astype(np.float32)
     edges = build_graph(np.column_stack([vectors, level]))
     edges = pa.FixedSizeListArray.from_arrays(pa.array(edges.astype(np.int32).ravel()), edges.shape[1])
-    kept = shard.select(["shard", "vector", "ids"])
-    return kept.append_column("node", pa.array(np.arange(len(shard), dtype=np.int32))).append_column(
-        "edges", edges.cast(pa.list_(pa.int32()))
+    edges = edges.cast(pa.list_(pa.int32()))
+    return pa.table(
+        [shard["shard"], shard["vector"], shard["ids"], np.arange(len(shard)), edges],
+        pa.schema(
+            [
+                ("shard", pa.int32()),
+                ("vector", pa.list_(pa.float64())),
+                ("ids", pa.list_(pa.int64())),
+                ("node", pa.int32()),
+                ("edges", pa.list_(pa.int32())),
+            ]
+        ),
     )
 
 
