@@ -8,8 +8,8 @@ bytes stood before: in a document with a smaller id, or earlier in the same one.
 Hashes only find the candidates; the bytes of each are compared with those of
 the chunk's first place.
 
-Everything is DataFrame expressions. Chunks travel as hashes, and with their
-text only if they repeat. First places are minima, gathered on the map side, so
+Everything is DataFrame expressions. Chunks travel as hashes first, and with
+their text only if their hash repeats. First places are minima, gathered on the map side, so
 a chunk that a third of all documents share is one row per task there; in the
 joins adaptive execution splits its rows.
 
@@ -45,38 +45,48 @@ def _chunked(docs: DataFrame) -> DataFrame:
     )
 
 
+OWN_LINES = "slice(_lines, c.first + 1, c.last - c.first + 1)"
+
+
 def _places(docs: DataFrame) -> DataFrame:
-    """One row per chunk of several lines: where it stands, its hash and its text."""
+    """Where each chunk of several lines stands, and its hash."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    own = "transform(_chunks, c -> slice(_lines, c.first + 1, c.last - c.first + 1))"
     return (
         _chunked(texts.where("doc_id is not null and text is not null"))
-        .select("doc_id", "version", F.posexplode(F.expr(own)).alias("chunk", "own"))
+        .select("doc_id", "version", F.posexplode(F.expr(f"transform(_chunks, c -> {OWN_LINES})")).alias("chunk", "own"))
         .where(F.size(F.filter("own", lambda line: F.trim(line) != "")) >= 2)
-        .select(
-            F.struct("doc_id", "version", "chunk").alias("place"),
-            F.xxhash64("own").alias("hash"),
-            F.array_join("own", "\n").alias("body"),
-        )
+        .select(F.struct("doc_id", "version", "chunk").alias("place"), F.xxhash64("own").alias("hash"))
     )
 
 
+def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` with the one column that ``found`` has for a ``place``'s document."""
+    per_document = found.groupBy(F.col("place.doc_id").alias("_of_doc"), F.col("place.version").alias("_of_version"))
+    gathered = per_document.agg(F.collect_set("mark").alias("_marks"))
+    of_document = (F.col("doc_id") == F.col("_of_doc")) & (F.col("_version") == F.col("_of_version"))
+    return docs.withColumn("_version", F.xxhash64("text")).join(gathered, of_document, "left")
+
+
 def mark_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``_cut``: the text without repeated chunks, its lines, and how many were removed."""
     places = _places(docs)
     first = places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    repeated = places.join(first.drop("times"), "hash")
-    originals = repeated.where("place = first").select("hash", F.col("body").alias("first_body")).distinct()
-    removed = (
-        repeated.where("place != first")
-        .join(originals, "hash")
-        .where("body = first_body")
-        .groupBy(F.col("place.doc_id").alias("_of_doc"), F.col("place.version").alias("_of_version"))
-        .agg(F.collect_set("place.chunk").alias("_removed"))
+    marks = places.join(first, "hash").select(
+        "place", F.struct(F.col("place.chunk").alias("chunk"), "hash", F.expr("place = first").alias("is_first")).alias("mark")
     )
-    joined = docs.withColumn("_version", F.xxhash64("text")).join(
-        removed, (F.col("doc_id") == F.col("_of_doc")) & (F.col("_version") == F.col("_of_version")), "left"
+    bodies = (
+        _chunked(_with(docs, marks))
+        .select("doc_id", "_version", "_lines", "_chunks", F.explode_outer("_marks").alias("mark"))
+        .where("mark is not null")
+        .select(
+            F.struct("doc_id", F.col("_version").alias("version")).alias("place"),
+            "mark.*",
+            F.expr(f"array_join(transform(array(_chunks[mark.chunk]), c -> array_join({OWN_LINES}, '\n')), '')").alias("body"),
+        )
     )
+    originals = bodies.where("is_first").select("hash", F.col("body").alias("first_body")).dropDuplicates(["hash"])
+    removed = bodies.where("not is_first").join(originals, "hash").where("body = first_body")
+    joined = _with(docs, removed.select("place", F.col("chunk").alias("mark"))).withColumnRenamed("_marks", "_removed")
     kept = _chunked(joined).withColumn(
         "_kept",
         F.expr(
