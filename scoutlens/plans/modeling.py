@@ -2,24 +2,23 @@
 
 Every model reads the same checkpointed model input (matrix + fold + holdout
 part). Each model is fitted once per fold and all five metrics come from the
-same predictions.
+same predictions. Trees, boosters and the kernel machine are fitted on a bounded
+sample of rows, one task per fold (see ``ml.crossval``).
 """
 
 from __future__ import annotations
 
-import dataclasses
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlens.ml import boosting, builtin
-from scoutlens.ml.boosting import BoostParams, fit_boosted, out_of_fold_scores
+from scoutlens.ml import trees
+from scoutlens.ml.crossval import cross_val_predict, fit_on_all, typed_predictions
 from scoutlens.ml.knn import knn_out_of_fold, nearest_neighbours
-from scoutlens.ml.svm import rbf_svm
-from scoutlens.ml.crossval import cross_val_predict, typed_predictions
 from scoutlens.ml.linear import ALL, fit_logistic, fold_standardizers, predict_logistic
+from scoutlens.ml.svm import KernelSvm
 from scoutlens.operators.metrics import binary_metrics, mean_over_folds
 from scoutlens.operators.reshape import pivot_mean as pivot_mean_op
 from scoutlens.operators.scaling import fit_scaler
@@ -29,10 +28,6 @@ from scoutlens.plans.validation import model_input
 from scoutlens.sources.tables import Tables
 
 
-def _n_features(data: DataFrame) -> int:
-    return len(data.select("features").first()["features"])
-
-
 def feature_labels(spark: SparkSession, data_dir: str) -> list[str]:
     """Names of the model features in matrix order (position, then attribute ids)."""
     return feature_names(outfield_pivot(Tables(spark, data_dir)).columns)
@@ -46,8 +41,7 @@ def lr_out_of_fold(data: DataFrame, C: float = 1.0, transforms: dict | None = No
     """All fold models of L2 logistic regression fitted together, then each row scored by its fold's model."""
     k = _k(data)
     weights = fit_logistic(data, list(range(k)), C=C, transforms=transforms)
-    preds = predict_logistic(data.select("row_id", "fold", "features"), weights, transforms)
-    return typed_predictions(preds.join(data.select("row_id", "fold"), "row_id"))
+    return typed_predictions(predict_logistic(data, weights, transforms))
 
 
 def _input(spark: SparkSession, data_dir: str, data: DataFrame | None) -> DataFrame:
@@ -69,13 +63,12 @@ def cv_with_fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_decision_tree(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of one unpruned Gini tree."""
-    return cross_val_predict(_input(spark, data_dir, data), builtin.decision_tree())
+    return cross_val_predict(_input(spark, data_dir, data), trees.DecisionTree())
 
 
 def cv_random_forest(spark: SparkSession, data_dir: str, data: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """Out-of-fold predictions of a 100-tree random forest."""
-    data = _input(spark, data_dir, data)
-    return cross_val_predict(data, builtin.random_forest(n_features=_n_features(data), seed=seed))
+    return cross_val_predict(_input(spark, data_dir, data), trees.RandomForest(seed=seed))
 
 
 def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,32 +80,36 @@ def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _importance_frame(spark: SparkSession, names: list[str], values: list[float]) -> DataFrame:
-    # One row per feature (a few dozen): ranking them in one window is bounded.
-    from pyspark.sql import Window
-
-    df = spark.createDataFrame(
-        [(n, float(v), i) for i, (n, v) in enumerate(zip(names, values))],
-        "feature string, importance double, pos int",
-    )
-    w = Window.orderBy(F.col("importance").desc(), F.col("pos").asc())
-    return df.withColumn("rank", F.row_number().over(w).cast("int")).drop("pos")
+    """feature, importance and rank (by importance, then feature position), one row per feature."""
+    order = sorted(range(len(names)), key=lambda i: (-values[i], i))
+    rows = [(names[i], float(values[i]), rank) for rank, i in enumerate(order, 1)]
+    return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
-def _train_part(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
-    return _input(spark, data_dir, data).where(F.col("part") == "train")
+def model_importances(spark: SparkSession, data_dir: str, model, data: DataFrame | None = None) -> DataFrame:
+    """Ranked importances of any model whose fitted form has ``importances()``, fitted on the 80% training part."""
+    fitted = fit_on_all(_input(spark, data_dir, data).where(F.col("part") == "train"), model)
+    return _importance_frame(spark, feature_labels(spark, data_dir), fitted.importances().tolist())
 
 
 def importance_tree(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Gini importances of one unpruned tree fitted on the training part."""
-    model = builtin.decision_tree().fit(_train_part(spark, data_dir, data))
-    return _importance_frame(spark, feature_labels(spark, data_dir), model.featureImportances.toArray().tolist())
+    return model_importances(spark, data_dir, trees.DecisionTree(), data)
 
 
 def importance_forest(spark: SparkSession, data_dir: str, data: DataFrame | None = None, seed: int = 0) -> DataFrame:
     """Mean Gini importances of the random forest fitted on the training part."""
-    train = _train_part(spark, data_dir, data)
-    model = builtin.random_forest(n_features=_n_features(train), seed=seed).fit(train)
-    return _importance_frame(spark, feature_labels(spark, data_dir), model.featureImportances.toArray().tolist())
+    return model_importances(spark, data_dir, trees.RandomForest(seed=seed), data)
+
+
+def importance_split_count(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
+    """Split counts per feature of leaf-wise boosting fitted on the training part."""
+    return model_importances(spark, data_dir, trees.LEAFWISE, data)
+
+
+def importance_boosting(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
+    """Normalized impurity decrease per feature of gradient boosting fitted on the training part."""
+    return model_importances(spark, data_dir, trees.GRADIENT_BOOSTING, data)
 
 
 def fold_metrics(preds: DataFrame, data: DataFrame, group_cols: list[str]) -> DataFrame:
@@ -153,15 +150,11 @@ def score_unlabeled_assessments(spark: SparkSession, data_dir: str) -> DataFrame
     cols = attribute_columns(ids)
     complete = scaled.where(reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in cols]))
     matrix = complete.select(
-        F.monotonically_increasing_id().alias("row_id"),
         "player_id",
         "position_id",
         F.array(F.col("position_id").cast("double"), *[F.col(f"`{c}`") for c in cols]).alias("features"),
     )
-    preds = predict_logistic(matrix.select("row_id", "features"), {ALL: w}, model_of_row=None)
-    return matrix.select("row_id", "player_id", "position_id").join(preds, "row_id").select(
-        "player_id", "position_id", "score", F.col("prediction").cast("int")
-    )
+    return predict_logistic(matrix, {ALL: w}, keep=("player_id", "position_id"))
 
 
 def cv_knn(spark: SparkSession, data_dir: str, data: DataFrame | None = None, k: int = 5) -> DataFrame:
@@ -203,62 +196,36 @@ SELECT row_id, CAST(rk AS INTEGER) AS rank, neighbor_row_id, sqrt(d2) AS distanc
 """
 
 
-def _boosted_out_of_fold(spark: SparkSession, data_dir: str, params: BoostParams, data: DataFrame | None) -> DataFrame:
-    model, state = fit_boosted(_input(spark, data_dir, data), params, mode="cv")
-    return typed_predictions(out_of_fold_scores(model, state))
-
-
 def cv_adaboost(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of discrete AdaBoost (SAMME) over 50 Gini stumps."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.ADABOOST, data)
+    return cross_val_predict(_input(spark, data_dir, data), trees.AdaBoost())
 
 
 def cv_gradient_boosting(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of 100 depth-3 gradient-boosted regression trees on log loss."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.GBM, data)
+    return cross_val_predict(_input(spark, data_dir, data), trees.GRADIENT_BOOSTING)
 
 
 def cv_boost_depthwise(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of second-order boosting grown level by level."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.DEPTHWISE, data)
+    return cross_val_predict(_input(spark, data_dir, data), trees.DEPTHWISE)
 
 
 def cv_boost_leafwise(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of second-order boosting grown by best leaf."""
-    return _boosted_out_of_fold(spark, data_dir, boosting.LEAFWISE, data)
+    return cross_val_predict(_input(spark, data_dir, data), trees.LEAFWISE)
 
 
 def cv_boost_symmetric(
     spark: SparkSession, data_dir: str, data: DataFrame | None = None, learning_rate: float = 0.03
 ) -> DataFrame:
     """Out-of-fold predictions of second-order boosting with symmetric (oblivious) trees."""
-    params = dataclasses.replace(boosting.SYMMETRIC, learning_rate=learning_rate)
-    return _boosted_out_of_fold(spark, data_dir, params, data)
-
-
-def _boosted_importance(
-    spark: SparkSession, data_dir: str, params: BoostParams, kind: str, data: DataFrame | None
-) -> DataFrame:
-    data = _input(spark, data_dir, data)
-    model, _ = fit_boosted(data, params, mode="holdout")
-    n_feat = _n_features(data)
-    values = boosting.split_counts(model, n_feat) if kind == "split_count" else boosting.gain_importances(model, n_feat)
-    return _importance_frame(spark, feature_labels(spark, data_dir), values.tolist())
-
-
-def importance_split_count(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
-    """Split counts per feature of leaf-wise boosting fitted on the training part."""
-    return _boosted_importance(spark, data_dir, boosting.LEAFWISE, "split_count", data)
-
-
-def importance_boosting(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
-    """Normalized impurity decrease per feature of gradient boosting fitted on the training part."""
-    return _boosted_importance(spark, data_dir, boosting.GBM, "gain", data)
+    return cross_val_predict(_input(spark, data_dir, data), trees.symmetric_boosting(learning_rate))
 
 
 def cv_rbf_svm(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:
     """Out-of-fold predictions of a Gaussian-kernel SVM (C = 1, gamma from the data)."""
-    return cross_val_predict(_input(spark, data_dir, data), rbf_svm())
+    return cross_val_predict(_input(spark, data_dir, data), KernelSvm())
 
 
 # Model name -> out-of-fold prediction job, in leaderboard order.

@@ -1,17 +1,30 @@
-"""Classifiers: exact LR optimum, planted-signal checks and importance invariants."""
+"""Classifiers: exact optima, planted signals, fold isolation and importances."""
 
 import dataclasses
 import random
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from scoutlens.ml import boosting, builtin
+from scoutlens.ml import trees
+from scoutlens.ml.crossval import bounded, cross_val_predict, fit_on_all
 from scoutlens.ml.linear import ALL, fit_logistic, predict_logistic
 from scoutlens.operators.metrics import binary_metrics
 from scoutlens.operators.splits import stratified_folds
 
+QUICK = {
+    "cart": trees.DecisionTree(),
+    "rf": trees.RandomForest(trees=20),
+    "adaboost": trees.AdaBoost(stumps=10),
+    "gbm": dataclasses.replace(trees.GRADIENT_BOOSTING, trees=20),
+    "depthwise": dataclasses.replace(trees.DEPTHWISE, trees=10),
+    "leafwise": dataclasses.replace(trees.LEAFWISE, trees=20),
+    "symmetric": dataclasses.replace(trees.symmetric_boosting(0.3), trees=20),
+}
+
 
 @pytest.fixture(scope="module")
 def planted(spark):
@@ -23,8 +36,7 @@ def planted(spark):
         y = 1.0 if x[0] + 0.5 * rnd.gauss(0, 1) > 0.3 else 0.0
         rows.append((i, y, x))
     df = spark.createDataFrame(rows, "row_id long, label double, features array<double>")
-    folded = stratified_folds(df, "label", "row_id", k=3)
-    return folded.withColumn("part", F.when(F.col("fold") == 0, "test").otherwise("train")).cache()
+    return stratified_folds(df, "label", "row_id", k=3).cache()
 
 
 def _auc(preds, data):
@@ -33,51 +45,96 @@ def _auc(preds, data):
     return m["roc_auc"]
 
 
-def test_newton_lr_matches_mllib(spark, planted):
+def _scores(preds):
+    return {r.row_id: r.score for r in preds.collect()}
+
+
+def test_newton_lr_matches_mllib(planted):
     w = fit_logistic(planted, [ALL])[ALL]
-    model = builtin.logistic_regression().fit(planted)
+    n = planted.count()
+    solver = LogisticRegression(regParam=1 / n, elasticNetParam=0, standardization=False, maxIter=1000, tol=1e-10)
+    model = solver.fit(planted.withColumn("features", array_to_vector("features")))
     assert w[0] == pytest.approx(model.intercept, rel=1e-4, abs=1e-6)
     assert np.allclose(w[1:], model.coefficients.toArray(), rtol=1e-4, atol=1e-6)
 
 
-def test_fold_models_are_out_of_fold(spark, planted):
-    weights = fit_logistic(planted, [0, 1, 2])
-    preds = predict_logistic(planted, weights)
+def test_newton_lr_needs_its_steps(planted):
+    with pytest.raises(RuntimeError):
+        fit_logistic(planted, [ALL], max_iter=2)
+
+
+def test_fold_models_are_out_of_fold(planted):
+    preds = predict_logistic(planted, fit_logistic(planted, [0, 1, 2]))
     assert preds.count() == planted.count()
     assert _auc(preds, planted) > 0.8
 
 
-@pytest.mark.parametrize("params", [
-    dataclasses.replace(boosting.ADABOOST, n_trees=10),
-    dataclasses.replace(boosting.GBM, n_trees=10),
-    dataclasses.replace(boosting.DEPTHWISE, n_trees=5),
-    dataclasses.replace(boosting.LEAFWISE, n_trees=5, max_leaves=8),
-    dataclasses.replace(boosting.SYMMETRIC, n_trees=10, learning_rate=0.3, max_depth=3),
-], ids=lambda p: p.kind)
-def test_boosters_learn_the_planted_signal(spark, planted, params):
-    model, state = boosting.fit_boosted(planted, params, mode="cv")
-    preds = boosting.out_of_fold_scores(model, state)
+@pytest.mark.parametrize("name", QUICK)
+def test_trees_learn_the_planted_signal(planted, name):
+    preds = cross_val_predict(planted, QUICK[name])
     assert preds.count() == planted.count()
-    assert _auc(preds, planted) > 0.75
-
-
-def test_booster_importances(spark, planted):
-    model, _ = boosting.fit_boosted(planted, dataclasses.replace(boosting.GBM, n_trees=5), mode="holdout")
-    imp = boosting.gain_importances(model, 4)
-    assert imp.sum() == pytest.approx(1.0)
-    assert int(np.argmax(imp)) == 0
-    leaf, _ = boosting.fit_boosted(planted, dataclasses.replace(boosting.LEAFWISE, n_trees=3, max_leaves=4), mode="holdout")
-    counts = boosting.split_counts(leaf, 4)
-    assert counts.sum() == sum(sum(1 for l in t.left if l >= 0) for t in leaf.trees[0])
-    assert np.all(counts == np.round(counts))
-
-
-def test_shuffle_and_driver_histogram_sums_agree(spark, planted, monkeypatch):
-    params = dataclasses.replace(boosting.DEPTHWISE, n_trees=3, max_depth=3)
-    model_a, state_a = boosting.fit_boosted(planted, params, mode="cv")
-    monkeypatch.setattr(boosting, "DRIVER_HISTOGRAM_BYTES", 0)
-    model_b, state_b = boosting.fit_boosted(planted.repartition(3), params, mode="cv")
-    a = {r.row_id: r.score for r in boosting.out_of_fold_scores(model_a, state_a).collect()}
-    b = {r.row_id: r.score for r in boosting.out_of_fold_scores(model_b, state_b).collect()}
-    assert a.keys() == b.keys()
-    assert max(abs(a[k] - b[k]) for k in a) < 1e-9
+    assert _auc(preds, planted) > (0.65 if name == "cart" else 0.75)
+
+
+@pytest.mark.parametrize("name", ["rf", "depthwise"])
+def test_held_out_rows_leave_their_model_unchanged(planted, name):
+    """Other values and labels in fold 0 can't move the scores that its model gives to the old values."""
+    model = QUICK[name]
+    training = planted.where("fold != 0")
+    fitted = fit_on_all(training, model)
+    own = np.array([r.features for r in planted.where("fold = 0").orderBy("row_id").collect()])
+    expected = fitted.predict(own)[0]
+    got = _scores(cross_val_predict(planted, model).where("fold = 0"))
+    assert np.allclose([got[i] for i in sorted(got)], expected)
+
+
+def test_layout_makes_no_difference(planted):
+    one = _scores(cross_val_predict(planted.repartition(7, "label"), QUICK["rf"]))
+    other = _scores(cross_val_predict(planted.coalesce(1).orderBy(F.desc("row_id")), QUICK["rf"]))
+    assert one == other
+
+
+def test_fit_rows_are_bounded_and_stable(planted):
+    ids = {r.row_id for r in bounded(planted, 50).collect()}
+    assert len(ids) == 50
+    assert ids == {r.row_id for r in bounded(planted.repartition(5), 50).collect()}
+
+
+def test_tree_has_no_depth_limit():
+    """Doubling gaps and alternating labels split off one value at a time."""
+    x = np.arange(64, dtype=float)[:, None]
+    y = (np.arange(64) % 2).astype(float)
+    model = trees.DecisionTree().fit(x, y)
+    assert (model.predict(x)[1] == y).all()
+    heavy = np.where(np.arange(64) % 2, 2.0 ** np.arange(64), 0.0)
+    chain = trees.grow(trees.Binned(x), heavy * y, 2.0 ** np.arange(64), trees.Growth())
+    assert chain.depth() > 30
+
+
+def test_pure_leaves_even_where_a_first_split_gains_nothing():
+    x = np.array([[0, 0], [0, 1], [1, 0], [1, 1]] * 3, float)
+    y = (x[:, 0] != x[:, 1]).astype(float)
+    assert (trees.DecisionTree().fit(x, y).predict(x)[1] == y).all()
+
+
+def test_boosting_step_by_hand():
+    """One Newton stump on four rows: p = 1/2, so a leaf is worth rate * sum(y - 1/2) / (rows / 4 + l2)."""
+    growth = trees.Growth("newton", max_depth=1, l2=1.0, rate=0.5)
+    model = trees.Boosting(growth, trees=1).fit(np.array([[0.0], [1], [2], [3]]), np.array([0.0, 0, 1, 1]))
+    value = 0.5 * 1 / (2 / 4 + 1)
+    assert model.predict(np.array([[0.5], [2.5]]))[0] == pytest.approx(1 / (1 + np.exp([value, -value])))
+
+
+def test_importances(planted):
+    for name in ("cart", "rf", "gbm"):
+        share = fit_on_all(planted, QUICK[name]).importances()
+        assert share.sum() == pytest.approx(1.0)
+        assert int(np.argmax(share)) == 0
+    counts = fit_on_all(planted, QUICK["leafwise"]).importances()
+    assert counts.sum() > 0 and (counts == np.round(counts)).all() and int(np.argmax(counts)) == 0
+
+
+def test_estimator_of_the_caller(planted):
+    preds = cross_val_predict(planted, LogisticRegression(regParam=0.01))
+    assert preds.count() == planted.count()
+    assert _auc(preds, planted) > 0.8
