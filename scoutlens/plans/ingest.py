@@ -1,32 +1,88 @@
 """Ingest of the raw export files: typed scores, typed verdicts, quarantine.
 
-The query functions return the parsed rows; ``ingest_exports`` writes them to
-tables keyed by (file_name, line_no). Writing only keys that the target does
-not hold yet makes a rerun, or a resume after a stop, add nothing twice.
+Each ingest writes its typed table and a quarantine of rejected lines, keyed by
+(file_name, line_no), under a work folder, and returns the typed table. Only keys
+that a table doesn't hold yet are written, so running it again over the same
+folder, or resuming after a stop, adds nothing twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scoutlens.operators.reshape import pivot_mean
+from scoutlens.operators.scaling import fit_scaler
+from scoutlens.plans.features import PROFILE_KEY, attribute_columns, complete_rows, encode_labels
+from scoutlens.session import path_exists, scratch_path
 from scoutlens.sources import exports as X
-from scoutlens.sources.tables import Tables
+from scoutlens.sources.tables import ASSESSMENT_KEY, Tables
 
 LINE_KEY = ["file_name", "line_no"]
+LABEL_CODES = {"average": 0, "highlighted": 1}
+TYPED = {X.SCORE_KIND: ("ratings", X.typed_ratings), X.VERDICT_KIND: ("potential_labels", X.typed_verdicts)}
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.classify(X.prepared_lines(Tables(spark, data_dir).export_lines))
 
 
-def ingest_rating_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append rows whose key the parquet table at ``path`` does not hold yet.
+
+    Each append is one job whose output is committed as a whole, so a stop
+    before the commit leaves the table as it was and a rerun writes the rest.
+    """
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        rows = rows.join(spark.read.parquet(path).select(*key), key, "left_anti")
+    rows.write.mode("append").parquet(path)
+
+
+def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str, kinds: tuple[str, ...] = tuple(TYPED)) -> None:
+    """Write the typed table of each file kind, and its rejected lines under ``quarantine_<table>``."""
+    for kind in kinds:
+        name, typed = TYPED[kind]
+        classified = X.classify(X.prepared_lines(lines.where(F.col("file_name").contains(f"{kind}_"))))
+        append_new_keys(spark, typed(classified), f"{out_dir}/{name}", LINE_KEY)
+        append_new_keys(spark, X.rejected_lines(classified), f"{out_dir}/quarantine_{name}", LINE_KEY)
+
+
+def _ingested(spark: SparkSession, data_dir: str, kind: str, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or scratch_path(spark, "ingest")
+    ingest_exports(spark, Tables(spark, data_dir).export_lines, out_dir, (kind,))
+    return spark.read.parquet(f"{out_dir}/{TYPED[kind][0]}")
+
+
+def ingest_rating_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted score lines as typed rating rows with their file and line number."""
-    return X.typed_ratings(_classified(spark, data_dir))
+    return _ingested(spark, data_dir, X.SCORE_KIND, out_dir)
 
 
-def ingest_label_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_label_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted verdict lines as typed rows with normalized label text."""
-    return X.typed_verdicts(_classified(spark, data_dir))
+    return _ingested(spark, data_dir, X.VERDICT_KIND, out_dir)
+
+
+def build_features_from_exports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The standardized outfield feature table, straight from the landed score and verdict files.
+
+    Writes the typed tables, the quarantines and the ``features`` table under ``out_dir``.
+    """
+    t = Tables(spark, data_dir)
+    out_dir = out_dir or scratch_path(spark, "export-features")
+    ingest_exports(spark, t.export_lines, out_dir)
+    scores = spark.read.parquet(f"{out_dir}/ratings").drop(*LINE_KEY)
+    verdicts = spark.read.parquet(f"{out_dir}/potential_labels").drop(*LINE_KEY)
+    pairs = scores.join(verdicts, ASSESSMENT_KEY).where(
+        (F.col("position_id") != 1) & F.col("potential_label").isin(list(LABEL_CODES))
+    )
+    ids = t.catalog.outfield
+    profiles = pivot_mean(complete_rows(pairs, ids), PROFILE_KEY, "attribute_id", "attribute_value", ids)
+    profiles.write.mode("overwrite").parquet(f"{out_dir}/profiles")
+    profiles = spark.read.parquet(f"{out_dir}/profiles")
+    scaled = fit_scaler(profiles, attribute_columns(ids)).transform(encode_labels(profiles, LABEL_CODES))
+    scaled.write.mode("overwrite").parquet(f"{out_dir}/features")
+    return spark.read.parquet(f"{out_dir}/features")
 
 
 def quarantine_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,49 +95,6 @@ def infer_export_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.inferred_types(X.prepared_lines(Tables(spark, data_dir).export_lines))
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a committed table is at ``path`` (a folder holding parquet files)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return False
-    return any(st.getPath().getName().endswith(".parquet") for st in fs.listStatus(hadoop_path))
-
-
-def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: list[str]) -> int:
-    """Append rows whose key the parquet table at ``path`` does not hold yet.
-
-    Each append is one job whose output is committed atomically, so a stop
-    before the commit leaves the table as it was and a rerun writes the rest.
-    """
-    new = rows
-    if _table_exists(spark, path):
-        held = spark.read.parquet(path).select(*key)
-        new = rows.join(held, key, "left_anti")
-    new = new.cache()
-    n = new.count()
-    if n or not _table_exists(spark, path):
-        new.write.mode("append").parquet(path)
-    new.unpersist()
-    return n
-
-
-def ingest_exports(spark: SparkSession, lines: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write typed scores, typed verdicts and the quarantine under ``out_dir``."""
-    classified = X.classify(X.prepared_lines(lines)).cache()
-    try:
-        return {
-            "ratings": append_new_keys(spark, X.typed_ratings(classified), f"{out_dir}/ratings", LINE_KEY),
-            "potential_labels": append_new_keys(
-                spark, X.typed_verdicts(classified), f"{out_dir}/potential_labels", LINE_KEY
-            ),
-            "quarantine": append_new_keys(spark, X.rejected_lines(classified), f"{out_dir}/quarantine", LINE_KEY),
-        }
-    finally:
-        classified.unpersist()
-
-
 # ---------------------------------------------------------------- reference SQL
 
 _PARSED_LINES_SQL = r"""

@@ -67,3 +67,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in whatever store it names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

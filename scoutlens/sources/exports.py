@@ -66,13 +66,20 @@ def is_empty_value(text: Column) -> Column:
     return (text == "") | (F.lower(text) == "n/a")
 
 
-def prepared_lines(export_lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
+    """file_name and header of each file whose first line is among ``lines``."""
+    first = lines.where(F.col("line_no") == 1).dropDuplicates(["file_name"])
+    return first.select("file_name", strip_line(F.col("line")).alias("header"))
+
+
+def prepared_lines(export_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Stored lines, one per (file_name, line_no), with text, kind, header and fields.
 
-    ``skipped`` marks empty lines and lines equal to the file's header.
+    ``skipped`` marks empty lines and lines equal to the file's header. Headers
+    come from the lines themselves unless given.
     """
     lines = export_lines.dropDuplicates(["file_name", "line_no"]).withColumn("text", strip_line(F.col("line")))
-    headers = lines.where(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
+    headers = file_headers(export_lines) if headers is None else headers
     joined = lines.join(headers, "file_name", "left")
     fields = F.split(F.col("text"), ";", -1)
     return joined.select(

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoutlens.session import use_utc
+from scoutlens.session import path_exists, use_utc
+from scoutlens.sources.delimited import read_delimited
 
 L, D, S, TS, B = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType(), T.BooleanType()
 
@@ -81,16 +82,23 @@ RATING_COLUMNS = [f.name for f in RATINGS_SCHEMA.fields]
 # The key that ties a score to the verdict of the same assessment.
 ASSESSMENT_KEY = ["task_response_id", "match_id", "evaluator_id", "player_id"]
 
-# Upper bound on rows of the fixed catalogs (positions, attributes) that jobs
-# read into the driver to build column lists and lookup sets.
-CATALOG_ROW_LIMIT = 10_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
+    """Read ``<data_dir>/<name>.parquet`` with its declared schema, or the ';'-separated ``<name>.csv``."""
+    use_utc(spark)
+    path = f"{data_dir.rstrip('/')}/{name}"
+    if path_exists(spark, f"{path}.csv") and not path_exists(spark, f"{path}.parquet"):
+        return read_delimited(spark, f"{path}.csv", SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{path}.parquet")
+
+
+def stored_schema(spark: SparkSession, data_dir: str, name: str) -> T.StructType:
+    """The schema that a table's own files state, or for delimited files the types of their content."""
     use_utc(spark)
-    path = f"{data_dir.rstrip('/')}/{name}.parquet"
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    path = f"{data_dir.rstrip('/')}/{name}"
+    if path_exists(spark, f"{path}.csv") and not path_exists(spark, f"{path}.parquet"):
+        return read_delimited(spark, f"{path}.csv").schema
+    return spark.read.parquet(f"{path}.parquet").schema
 
 
 class Tables:
@@ -135,8 +143,8 @@ class Tables:
 class AttributeCatalog:
     """The fixed attribute and position catalogs, held on the driver.
 
-    Both tables are small and do not grow with the data; they are read once,
-    behind a row-count check, to name pivot columns and build lookup sets.
+    Both tables are fixed and do not grow with the data; they are read once, to
+    name pivot columns and build lookup sets.
     """
 
     def __init__(self, outfield: list[int], goalkeeper: list[int], known: list[int], positions: list[int]):
@@ -147,12 +155,8 @@ class AttributeCatalog:
 
     @classmethod
     def from_frames(cls, attributes: DataFrame, positions: DataFrame) -> "AttributeCatalog":
-        attr_rows = attributes.select(
-            "attribute_id", "rated_for_outfield", "rated_for_goalkeeper"
-        ).limit(CATALOG_ROW_LIMIT + 1).collect()
-        pos_rows = positions.select("position_id").limit(CATALOG_ROW_LIMIT + 1).collect()
-        if len(attr_rows) > CATALOG_ROW_LIMIT or len(pos_rows) > CATALOG_ROW_LIMIT:
-            raise ValueError("attribute or position catalog is larger than a catalog should be")
+        attr_rows = attributes.select("attribute_id", "rated_for_outfield", "rated_for_goalkeeper").collect()
+        pos_rows = positions.select("position_id").collect()
         return cls(
             outfield=[r.attribute_id for r in attr_rows if r.rated_for_outfield and r.attribute_id is not None],
             goalkeeper=[r.attribute_id for r in attr_rows if r.rated_for_goalkeeper and r.attribute_id is not None],

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from scoutlens.functions.columns import VERDICT_CLASSES, valid_label
 from scoutlens.operators.dedupe import keep_best_per_key
-from scoutlens.plans.incremental import profile_table, refresh_profile_table
+from scoutlens.plans.incremental import affected_players, profile_table, recompute_players
 from scoutlens.plans.quality import flag_ratings, one_row_per_match
 from scoutlens.session import scratch_path
 from scoutlens.sources import exports as X
@@ -78,24 +78,28 @@ def run_available(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFr
 # ---------------------------------------------------------------- jobs
 
 
-HOURLY_SCHEMA = "evaluator_id long, window_start timestamp, n_rows long, n_analyses long"
+HOURLY_SCHEMA = "evaluator_id long, window_start timestamp, analysis_id long, n_rows long"
 
 
 def run_scout_hourly_counts(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Rows and distinct analyses per scout and submission hour; late rows still count.
 
-    No watermark: an hour stays open for corrections however late they arrive,
-    so its state (the hour's set of analyses) is kept.
+    Each batch adds its rows per (scout, hour, analysis) to a log, and the counts
+    are sums over the log. No hour is ever closed, yet nothing is held in state.
     """
-    ratings = table_stream(spark, data_dir, "ratings")
-    counts = ratings.groupBy("evaluator_id", F.date_trunc("hour", "submitted_at").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.collect_set("analysis_id").alias("analyses")
-    )
-    changed = counts.select(
-        "evaluator_id", "window_start", "n_rows", F.size("analyses").cast("long").alias("n_analyses")
+    hour = F.date_trunc("hour", "submitted_at").alias("window_start")
+
+    def on_batch(df: DataFrame, batch_id: int) -> None:
+        counts = df.groupBy("evaluator_id", hour, "analysis_id").agg(F.count("*").alias("n_rows"))
+        write_batch(counts, f"{work}/counts", batch_id)
+
+    run_available(table_stream(spark, data_dir, "ratings"), f"{work}/checkpoint", on_batch)
+    per_analysis = read_batches(spark, f"{work}/counts", _schema(spark, HOURLY_SCHEMA)).groupBy(
+        "evaluator_id", "window_start", "analysis_id"
+    ).agg(F.sum("n_rows").alias("n_rows"))
+    return per_analysis.groupBy("evaluator_id", "window_start").agg(
+        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_analyses")
     )
-    run_available(changed, f"{work}/checkpoint", lambda df, i: write_batch(df, f"{work}/counts", i), mode="update")
-    return latest_rows(spark, f"{work}/counts", _schema(spark, HOURLY_SCHEMA), ["evaluator_id", "window_start"])
 
 
 def run_watermarked_window_counts(
@@ -104,7 +108,9 @@ def run_watermarked_window_counts(
     """Hourly score counts per scout; rows later than the watermark are dropped.
 
     Append mode: each hour is written once, after the watermark passes it, and
-    its state is then released, so state stays bounded by the watermark.
+    its state is then released, so state stays bounded by the watermark. Hours
+    that the watermark hasn't passed when the input ends, the last two or three,
+    are not in the result; a later run over new input writes them.
     """
     ratings = table_stream(spark, data_dir, "ratings").withWatermark("submitted_at", watermark)
     counts = ratings.groupBy("evaluator_id", F.window("submitted_at", "1 hour").alias("w")).agg(
@@ -184,17 +190,20 @@ def run_latest_verdicts(spark: SparkSession, data_dir: str, work: str) -> DataFr
 def run_ingest_exports(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Parse landed export lines batch by batch into typed scores and a quarantine.
 
-    Lines of one file arrive together, so each batch carries its files'
-    headers. The file source records which files were read, so a restart
-    does not read a file twice.
+    Headers are kept beside the tables, so lines may land in a later batch than
+    their file's first one. The file source records which files were read, and a
+    line that lands again in another file counts once.
     """
     lines = table_stream(spark, data_dir, "export_lines")
+    header_schema = _schema(spark, "file_name string, header string")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        classified = X.classify(X.prepared_lines(df)).persist()
+        write_batch(X.file_headers(df), f"{work}/headers", batch_id)
+        headers = read_batches(spark, f"{work}/headers", header_schema).dropDuplicates(["file_name"]).drop("batch_id")
+        scores = df.where(F.col("file_name").contains(f"{X.SCORE_KIND}_"))
+        classified = X.classify(X.prepared_lines(scores, headers)).persist()
         write_batch(X.typed_ratings(classified), f"{work}/ratings", batch_id)
-        rejected = X.rejected_lines(classified.where(F.col("kind") == X.SCORE_KIND))
-        write_batch(rejected, f"{work}/quarantine", batch_id)
+        write_batch(X.rejected_lines(classified), f"{work}/quarantine", batch_id)
         classified.unpersist()
 
     run_available(lines, f"{work}/checkpoint", on_batch)
@@ -203,17 +212,18 @@ def run_ingest_exports(spark: SparkSession, data_dir: str, work: str) -> DataFra
         "file_name string, line_no long, task_response_id long, match_id long, evaluator_id long, "
         "player_id long, position_id long, analysis_id long, attribute_id long, attribute_value double",
     )
-    return read_batches(spark, f"{work}/ratings", schema).drop("batch_id")
+    return latest_rows(spark, f"{work}/ratings", schema, ["file_name", "line_no"])
 
 
 def run_assessments_to_features(spark: SparkSession, data_dir: str, work: str) -> DataFrame:
     """Keep the unscaled profile table current while scores and verdicts stream in.
 
-    Both streams land in append-only tables. After each batch, the groups of
-    the players the batch touches are recomputed from all landed rows and
-    upserted into a new version of the table (``table/batch_id=N``); the
-    other groups are carried over. Late corrections and late verdicts are
-    therefore folded in whenever they arrive.
+    Both streams land in append-only tables. After each batch, the groups of the
+    players that the batch touches are recomputed from their landed rows and
+    appended to an upsert log, with the list of those players. A player's current
+    groups are those of the latest batch that touched them, so groups can also
+    disappear, and late corrections and verdicts are folded in whenever they
+    arrive. A batch that is run again after a stop rewrites its own folders only.
     """
     t = Tables(spark, data_dir)
     ids = t.catalog.outfield
@@ -231,9 +241,6 @@ def run_assessments_to_features(spark: SparkSession, data_dir: str, work: str) -
     events = tagged(table_stream(spark, data_dir, "ratings"), "score").unionByName(
         tagged(table_stream(spark, data_dir, "potential_labels"), "verdict")
     )
-    empty_table = profile_table(
-        spark.createDataFrame([], ratings_schema), spark.createDataFrame([], verdicts_schema), ids
-    )
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
         new_r = df.where(F.col("kind") == "score").select(*ratings_schema.fieldNames())
@@ -242,17 +249,16 @@ def run_assessments_to_features(spark: SparkSession, data_dir: str, work: str) -
         write_batch(new_v, f"{work}/landed_verdicts", batch_id)
         all_r = read_batches(spark, f"{work}/landed_ratings", ratings_schema).drop("batch_id")
         all_v = read_batches(spark, f"{work}/landed_verdicts", verdicts_schema).drop("batch_id")
-        previous = read_batches(spark, f"{work}/table", empty_table.schema)
-        if batch_id > 0:
-            previous = previous.where(F.col("batch_id") == batch_id - 1)
-        previous = previous.drop("batch_id")
-        current = refresh_profile_table(spark, previous, all_r, all_v, new_r, new_v, ids)
-        write_batch(current, f"{work}/table", batch_id)
+        write_batch(affected_players(all_r, new_r, new_v), f"{work}/players", batch_id)
+        players = spark.read.parquet(f"{work}/players/batch_id={batch_id}")
+        write_batch(recompute_players(all_r, all_v, players, ids), f"{work}/groups", batch_id)
 
     run_available(events, f"{work}/checkpoint", on_batch)
-    versions = read_batches(spark, f"{work}/table", empty_table.schema)
-    last = versions.agg(F.max("batch_id")).first()[0]
-    return versions.where(F.col("batch_id") == (last if last is not None else -1)).drop("batch_id")
+    empty = spark.createDataFrame([], ratings_schema), spark.createDataFrame([], verdicts_schema)
+    groups = read_batches(spark, f"{work}/groups", profile_table(*empty, ids).schema)
+    touched = read_batches(spark, f"{work}/players", _schema(spark, "player_id long"))
+    latest = touched.groupBy("player_id").agg(F.max("batch_id").alias("batch_id"))
+    return groups.join(latest, ["player_id", "batch_id"], "left_semi").drop("batch_id")
 
 
 def _schema(spark: SparkSession, ddl: str):

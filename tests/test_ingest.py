@@ -1,8 +1,13 @@
 """Parsing of landed export lines: acceptance, rejection reasons, and the line law."""
 
+import tempfile
+
 from pyspark.sql import functions as F
 
+from frames import assert_same_rows, collect_frame
+from scoutlens.plans import ingest
 from scoutlens.sources import exports as X
+from scoutlens.sources.tables import Tables
 
 SCORE_HEADER = "task_response_id;match_id;evaluator_id;player_id;position_id;analysis_id;attribute_id;attribute_value"
 LABEL_HEADER = "task_response_id;match_id;evaluator_id;player_id;potential_label"
@@ -76,17 +81,45 @@ def test_inferred_types(spark):
     assert got[("potential_labels", "potential_label")] == "STRING"
 
 
-def test_ingest_writer_is_idempotent(spark, small_dir):
-    import tempfile
+def _stored(spark, folder):
+    names = ("ratings", "potential_labels", "quarantine_ratings", "quarantine_potential_labels")
+    return {name: collect_frame(spark.read.parquet(f"{folder}/{name}")) for name in names}
 
-    from scoutlens.plans import ingest
-    from scoutlens.sources.tables import Tables
 
-    out = tempfile.mkdtemp(prefix="scoutlens-ingest-")
+def test_ingest_resumes_between_two_writes(spark, small_dir):
+    """A stop after the first table: the next run writes the rest, a further one nothing."""
     lines = Tables(spark, small_dir).export_lines
-    first = ingest.ingest_exports(spark, lines, out)
-    again = ingest.ingest_exports(spark, lines, out)
-    assert again == {"ratings": 0, "potential_labels": 0, "quarantine": 0}
-    assert spark.read.parquet(f"{out}/ratings").count() == first["ratings"]
-    assert first["ratings"] == ingest.ingest_rating_exports(spark, small_dir).count()
-    assert first["quarantine"] == ingest.quarantine_export_lines(spark, small_dir).count()
+    whole, resumed = (tempfile.mkdtemp(prefix="scoutlens-ingest-") for _ in range(2))
+    ingest.ingest_exports(spark, lines, whole)
+    scores = X.classify(X.prepared_lines(lines.where(F.col("file_name").contains("scout_attributes_"))))
+    ingest.append_new_keys(spark, X.typed_ratings(scores).where("line_no % 2 = 0"), f"{resumed}/ratings", ingest.LINE_KEY)
+    expected = _stored(spark, whole)
+    for _ in range(2):
+        ingest.ingest_exports(spark, lines, resumed)
+        for name, rows in _stored(spark, resumed).items():
+            assert_same_rows(rows, expected[name])
+    assert len(expected["ratings"]) == ingest.ingest_rating_exports(spark, small_dir).count()
+
+
+def test_features_from_exports(spark):
+    """Two players on one made-up attribute: each column is standardized over its cells."""
+    folder = tempfile.mkdtemp(prefix="scoutlens-exports-")
+    scores, verdicts = "drop/001/scout_attributes_1.csv", "drop/001/potential_labels_1.csv"
+    lines = [
+        (scores, 1, SCORE_HEADER),
+        (scores, 2, "1;2;3;4;5;6;7101;40"),
+        (scores, 3, "1;2;3;4;5;6;7101;50"),
+        (scores, 4, "1;2;3;8;5;6;7101;65"),
+        (scores, 5, "1;2;3;9;1;6;7101;65"),
+        (verdicts, 1, LABEL_HEADER),
+        (verdicts, 2, "1;2;3;4;average"),
+        (verdicts, 3, "1;2;3;8;HIGHLIGHTED"),
+        (verdicts, 4, "1;2;3;9;average"),
+    ]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{folder}/export_lines.parquet")
+    catalog = "attribute_id long, attribute_name string, attribute_group string, rated_for_outfield boolean, rated_for_goalkeeper boolean"
+    spark.createDataFrame([(7101, "a", "g", True, False)], catalog).write.parquet(f"{folder}/attributes.parquet")
+    positions = "position_id long, position_code string, position_name string, line string"
+    spark.createDataFrame([(5, "X", "x", "attack")], positions).write.parquet(f"{folder}/positions.parquet")
+    got = sorted(map(tuple, ingest.build_features_from_exports(spark, folder).collect()))
+    assert got == [(4, 5, 0, -1.0), (8, 5, 1, 1.0)]

@@ -3,10 +3,11 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, collect_frame
-from scoutlens.plans import assessments, features
+from scoutlens.plans import assessments, features, quality
 from scoutlens.streaming import jobs
 
 
@@ -30,11 +31,63 @@ def test_features_stream_equals_batch_pivot(spark, small_dir):
     land = _landing(spark, small_dir)
     work = tempfile.mkdtemp(prefix="scoutlens-stream-")
     streamed = jobs.run_assessments_to_features(spark, land, work)
-    batches = [d for d in os.listdir(f"{work}/table") if d.startswith("batch_id=")]
+    batches = [d for d in os.listdir(f"{work}/groups") if d.startswith("batch_id=")]
     assert len(batches) > 1
     assert_same_rows(collect_frame(streamed), collect_frame(features.pivot_mean(spark, small_dir)))
 
 
+def _forget_commit(work, batch):
+    """As if the job had stopped after it wrote a batch and before it noted that."""
+    commits = f"{work}/checkpoint/commits"
+    later = [b for b in os.listdir(commits) if b.strip(".").split(".")[0].isdigit() and int(b.strip(".").split(".")[0]) >= batch]
+    for name in later:
+        os.remove(f"{commits}/{name}")
+    for name in os.listdir(f"{work}/checkpoint/offsets"):
+        if name.strip(".").split(".")[0].isdigit() and int(name.strip(".").split(".")[0]) > batch:
+            os.remove(f"{work}/checkpoint/offsets/{name}")
+
+
+@pytest.mark.parametrize("batch", [0, 1])
+def test_features_stream_restarts_inside_a_batch(spark, small_dir, batch):
+    land, work = _landing(spark, small_dir), tempfile.mkdtemp(prefix="scoutlens-stream-")
+    jobs.run_assessments_to_features(spark, land, work)
+    _forget_commit(work, batch)
+    again = jobs.run_assessments_to_features(spark, land, work)
+    assert_same_rows(collect_frame(again), collect_frame(features.pivot_mean(spark, small_dir)))
+
+
+def test_line_that_lands_twice_counts_once(spark):
+    """Made-up export lines: the second file repeats two lines of the first and lacks its header."""
+    land, work = tempfile.mkdtemp(prefix="scoutlens-landing-"), tempfile.mkdtemp(prefix="scoutlens-stream-")
+    name, header = "drop/001/scout_attributes_1.csv", "a;b;c;d;e;f;g;h"
+    first = [(name, 1, header), (name, 2, "1;2;3;4;5;6;7;8"), (name, 3, "1;2;3;4;5;6;7;x")]
+    second = [(name, 2, "1;2;3;4;5;6;7;8"), (name, 4, header), (name, 5, "1;2;3;4;5;6;7;9")]
+    for k, rows in enumerate((first, second)):
+        table = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        table.coalesce(1).write.parquet(f"{land}/export_lines_{k}.parquet")
+    got = jobs.run_ingest_exports(spark, land, work)
+    assert sorted((r.line_no, r.attribute_value) for r in got.collect()) == [(2, 8.0), (5, 9.0)]
+    assert [r.line_no for r in spark.read.parquet(f"{work}/quarantine").collect()] == [3]
+
+
+def test_hourly_counts_equal_a_plain_count(spark, small_dir):
+    land, work = _landing(spark, small_dir), tempfile.mkdtemp(prefix="scoutlens-stream-")
+    expected = spark.read.parquet(f"{small_dir}/ratings.parquet").groupBy(
+        "evaluator_id", F.date_trunc("hour", "submitted_at").alias("window_start")
+    ).agg(F.count("*").alias("n_rows"), F.count_distinct("analysis_id").alias("n_analyses"))
+    for _ in range(2):
+        assert_same_rows(collect_frame(jobs.run_scout_hourly_counts(spark, land, work)), collect_frame(expected))
+
+
+def test_other_streams_equal_their_batch_jobs(spark, small_dir):
+    late = jobs.stream_late_rating_alerts(spark, small_dir)
+    assert {r.analysis_id for r in late.collect()} >= {r.analysis_id for r in quality.late_ratings(spark, small_dir).collect()}
+    flagged = collect_frame(jobs.stream_validate_ratings(spark, small_dir))
+    assert_same_rows(flagged, collect_frame(quality.validate_ratings(spark, small_dir)))
+    windows = jobs.stream_watermarked_window_counts(spark, small_dir)
+    assert windows.where("window_end != window_start + interval 1 hour or n_rows < 1").count() == 0
+
+
 def test_verdict_stream_restart_changes_nothing(spark, small_dir):
     land = _landing(spark, small_dir)
     work = tempfile.mkdtemp(prefix="scoutlens-stream-")
