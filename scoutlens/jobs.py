@@ -6,19 +6,21 @@ from scoutlens.plans import (
     analytics,
     assessments,
     consensus,
+    evaluation,
     features,
     incremental,
     ingest,
     modeling,
     profiling,
     quality,
+    scouting,
     validation,
 )
 from scoutlens.streaming import jobs as streaming
 
 _MODULES = [
     assessments, features, profiling, quality, analytics, ingest, validation, modeling,
-    consensus, incremental, streaming,
+    evaluation, scouting, consensus, incremental, streaming,
 ]
 
 _NAMES = {
@@ -42,7 +44,10 @@ _NAMES = {
         "approx_attribute_quantiles", "roc_auc_by_attribute", "attribute_label_correlation",
         "attribute_correlation_matrix", "verdict_mix_by_month",
     ],
-    ingest: ["ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines", "infer_export_schema"],
+    ingest: [
+        "ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines", "infer_export_schema",
+        "build_features_from_exports",
+    ],
     validation: ["holdout_split", "stratified_folds", "fold_metrics_rule_score", "mean_fold_score"],
     modeling: [
         "cv_logistic_regression", "cv_with_fold_scaling", "lr_coefficients", "score_unlabeled_assessments",
@@ -51,7 +56,9 @@ _NAMES = {
         "importance_tree", "importance_forest", "importance_split_count", "importance_boosting",
         "compare_classifiers_cv", "explain_feature_importance",
     ],
-    consensus: ["scout_consensus_iterative"],
+    evaluation: ["evaluate_own_model", "calibration_by_model", "tune_classifiers", "backtest_by_month"],
+    scouting: ["player_scouting_report", "scout_verdict_agreement"],
+    consensus: ["scout_consensus_iterative", "scout_offset_by_attribute_group"],
     incremental: ["refresh_feature_table_incremental"],
     streaming: [
         "stream_assessments_to_features", "stream_scout_hourly_counts", "stream_validate_ratings",

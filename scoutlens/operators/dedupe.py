@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -10,16 +10,13 @@ def keep_best_per_key(df: DataFrame, keys: list[str], rank: list[Column]) -> Dat
     """One row per ``keys``: the row whose ``rank`` tuple is largest.
 
     ``rank`` lists expressions compared left to right, larger wins and NULL
-    counts as lowest; rows still tied are compared on all their columns, so
-    the pick is deterministic. NULL key values form their own group, as in a
-    GROUP BY.
+    counts as lowest; which of several rows tied in all of them is kept makes no
+    difference if they cover the columns that are read later. NULL key values
+    form their own group, as in a GROUP BY.
 
-    Implemented as ``max(struct(rank..., row))`` per key: a hash-partitioned
-    aggregate that folds duplicates on the map side before the shuffle, so a
-    key never needs its rows sorted or gathered, and a scout who files a large
-    share of all rows only contributes one partial row per key and task.
+    One shuffle and one sort: the kept row is the one that no other row of its
+    key precedes. Few rows repeat a key, so folding them before the shuffle
+    would only add a second sort.
     """
-    cols = df.columns
-    packed = F.struct(*[r.alias(f"_r{i}") for i, r in enumerate(rank)], F.struct(*cols).alias("_row"))
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
-    return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
+    best_first = Window.partitionBy(*keys).orderBy(*[r.desc_nulls_last() for r in rank])
+    return df.withColumn("_before", F.lag(F.lit(1)).over(best_first)).where("_before is null").drop("_before")

@@ -38,45 +38,18 @@ def _stack(row_struct_cols: list[Column]) -> Column:
     return F.explode(F.array(*row_struct_cols))
 
 
-def column_types(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """position (1-based), column_name, spark_type; from the schema alone."""
-    rows = [(i + 1, f.name, sql_type_name(f.dataType)) for i, f in enumerate(df.schema.fields)]
+def column_types(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """position (1-based), column_name, spark_type."""
+    rows = [(i + 1, f.name, sql_type_name(f.dataType)) for i, f in enumerate(schema.fields)]
     return spark.createDataFrame(rows, "position int, column_name string, spark_type string")
 
 
-def table_shape(df: DataFrame) -> DataFrame:
-    return df.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        F.lit(len(df.columns)).cast("int").alias("n_columns"),
-    )
-
-
-def missing_counts(df: DataFrame, with_row_count: bool = False) -> DataFrame:
-    """column_name, n_missing (NULL, or NaN in floating-point columns).
-
-    ``with_row_count`` adds n_rows, the table's row count, from the same pass.
-    """
-    fields = df.schema.fields
-    wide = df.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-        *[
-            F.sum(is_missing(F.col(f.name), _is_double(f.dataType)).cast("long")).alias(f"c{i}")
-            for i, f in enumerate(fields)
-        ],
-    )
-    out = wide.select(
-        "n_rows",
-        _stack(
-            [
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("bigint").alias("n_missing"),
-                )
-                for i, f in enumerate(fields)
-            ]
-        ).alias("s"),
-    ).select("s.*", "n_rows")
-    return out if with_row_count else out.drop("n_rows")
+def missing_sums(df: DataFrame) -> list[Column]:
+    """For each column, the number of rows where it is NULL (or NaN), as ``missing_<column>``."""
+    return [
+        F.sum(is_missing(F.col(f.name), _is_double(f.dataType)).cast("long")).alias(f"missing_{f.name}")
+        for f in df.schema.fields
+    ]
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:

@@ -82,31 +82,42 @@ def evaluator_leniency(spark: SparkSession, data_dir: str) -> DataFrame:
 def inter_rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Agreement of two scouts' analyses of the same player in the same match.
 
-    The output is one row per pair of analyses, so the join emits the pairs
-    that the question asks about: scores of the same (match, player,
-    attribute) from two different scouts.
+    Each analysis is packed into one row before the join, which then emits the
+    pairs of analyses that the question asks about.
     """
-    rows = _scored(current_scores(Tables(spark, data_dir).ratings)).select(
-        "analysis_id", "match_id", "player_id", "evaluator_id", "attribute_id", "attribute_value"
+    rows = _scored(current_scores(Tables(spark, data_dir).ratings))
+    packed = rows.groupBy("match_id", "player_id", "evaluator_id", "analysis_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("attribute_id", "attribute_value"))).alias("scores")
     )
-    a, b = rows.alias("a"), rows.alias("b")
+    a, b = packed.alias("a"), packed.alias("b")
     pairs = a.join(
         b,
         (F.col("a.match_id") == F.col("b.match_id"))
         & (F.col("a.player_id") == F.col("b.player_id"))
-        & (F.col("a.attribute_id") == F.col("b.attribute_id"))
         & (F.col("a.evaluator_id") != F.col("b.evaluator_id"))
         & (F.col("a.analysis_id") < F.col("b.analysis_id")),
     )
-    return pairs.groupBy(
-        F.col("a.analysis_id").alias("analysis_a"),
-        F.col("b.analysis_id").alias("analysis_b"),
-        F.col("a.match_id").alias("match_id"),
-        F.col("a.player_id").alias("player_id"),
-    ).agg(
-        _count().alias("n_common"),
-        F.avg((F.col("a.attribute_value") == F.col("b.attribute_value")).cast("double")).alias("exact_share"),
-        F.avg(F.abs(F.col("a.attribute_value") - F.col("b.attribute_value"))).alias("mean_abs_diff"),
+    common = F.map_filter("a.scores", lambda attribute, _: F.map_contains_key("b.scores", attribute))
+    gaps = F.transform(F.map_entries(common), lambda e: F.abs(e["value"] - F.col("b.scores")[e["key"]]))
+    return (
+        pairs.select(
+            F.col("a.analysis_id").alias("analysis_a"),
+            F.col("b.analysis_id").alias("analysis_b"),
+            "a.match_id",
+            "a.player_id",
+            gaps.alias("gaps"),
+        )
+        .withColumn("n_common", F.size("gaps").cast("bigint"))
+        .where("n_common > 0")
+        .select(
+            "analysis_a",
+            "analysis_b",
+            "match_id",
+            "player_id",
+            "n_common",
+            F.expr("size(filter(gaps, gap -> gap = 0)) / n_common").alias("exact_share"),
+            F.expr("aggregate(gaps, 0D, (sum, gap) -> sum + gap) / n_common").alias("mean_abs_diff"),
+        )
     )
 
 

@@ -34,8 +34,8 @@ from scoutlens.sources.tables import ASSESSMENT_KEY, RATING_COLUMNS, Tables
 def current_scores(ratings: DataFrame) -> DataFrame:
     """Latest submission per (analysis_id, attribute_id); unusable values -> NULL.
 
-    Ties on submitted_at go to the larger value (NULL and NaN lowest), then
-    the larger position_id and player_id (NULL lowest).
+    Ties on submitted_at go to the larger value (NULL and NaN lowest), then the
+    larger position, player, task response, match and scout (NULL lowest).
     """
     picked = keep_best_per_key(
         ratings,
@@ -43,8 +43,7 @@ def current_scores(ratings: DataFrame) -> DataFrame:
         [
             F.col("submitted_at"),
             nan_to_null(F.col("attribute_value")),
-            F.col("position_id"),
-            F.col("player_id"),
+            *(F.col(c) for c in ("position_id", "player_id", "task_response_id", "match_id", "evaluator_id")),
         ],
     )
     return picked.select(
@@ -147,7 +146,8 @@ FROM (
     PARTITION BY analysis_id, attribute_id
     ORDER BY submitted_at DESC,
              CASE WHEN isnan(attribute_value) THEN NULL ELSE attribute_value END DESC NULLS LAST,
-             position_id DESC NULLS LAST, player_id DESC NULLS LAST) AS rn
+             position_id DESC NULLS LAST, player_id DESC NULLS LAST,
+             task_response_id DESC, match_id DESC, evaluator_id DESC) AS rn
   FROM ratings) t
 WHERE rn = 1
 """

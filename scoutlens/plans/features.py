@@ -9,11 +9,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoutlens.functions.columns import VERDICT_CLASSES
 from scoutlens.operators.ranking import rank_by_key
 from scoutlens.operators.reshape import pivot_mean as pivot_mean_op
 from scoutlens.operators.scaling import ScalerModel, fit_scaler, scaler_from_rows, scaler_stats_frame
@@ -53,15 +52,6 @@ def goalkeeper_pivot(t: Tables) -> DataFrame:
     return pivot_mean_op(complete_rows(rows, ids), PROFILE_KEY, "attribute_id", "attribute_value", ids)
 
 
-def fit_label_codes(pivot: DataFrame) -> dict[str, int]:
-    """Verdict classes in sorted text order -> 0, 1, ... (at most three classes)."""
-    labels = [
-        r[0]
-        for r in pivot.select("potential_label").distinct().limit(len(VERDICT_CLASSES) + 1).collect()
-    ]
-    return {label: i for i, label in enumerate(sorted(labels))}
-
-
 def encode_labels(pivot: DataFrame, codes: dict[str, int]) -> DataFrame:
     expr = F.lit(None).cast("bigint")
     for label, code in codes.items():
@@ -74,8 +64,6 @@ def fit_profile_encoders(pivot: DataFrame, attribute_ids: list[int]) -> tuple[di
     cols = attribute_columns(attribute_ids)
     stats = scaler_stats_frame(pivot, cols, extra={"labels": F.collect_set("potential_label")}).collect()
     labels = stats[0]["labels"] if stats else []
-    if len(labels) > len(VERDICT_CLASSES):
-        raise ValueError("more verdict classes than expected")
     codes = {label: i for i, label in enumerate(sorted(labels))}
     return codes, scaler_from_rows(stats, cols)
 
@@ -139,10 +127,9 @@ def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict classes of the profile table with their integer codes."""
-    codes = fit_label_codes(outfield_pivot(Tables(spark, data_dir)))
-    return spark.createDataFrame(
-        sorted(codes.items()), "potential_label string, code bigint"
-    )
+    classes = outfield_pivot(Tables(spark, data_dir)).select("potential_label").distinct()
+    in_order = Window.orderBy("potential_label")  # over one row per verdict class
+    return classes.select("potential_label", (F.row_number().over(in_order) - 1).cast("bigint").alias("code"))
 
 
 def scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:

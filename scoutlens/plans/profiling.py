@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scoutlens.functions.columns import not_equal_keep_null
+from scoutlens.functions.columns import not_equal_keep_null, null_safe_on
 from scoutlens.operators import profile as P
 from scoutlens.plans.assessments import RAW_JOIN_SQL, joined_assessments
-from scoutlens.sources.tables import Tables
+from scoutlens.sources.tables import ASSESSMENT_KEY, Tables, stored_schema
+
+VERDICT_COLUMNS = ["potential_label", "labeled_at"]  # what the join adds to the scores
 
 # Sort order that defines "the first rows" of the raw join (NULL first).
 PREVIEW_ORDER = ["analysis_id", "attribute_id", "submitted_at", "attribute_value", "labeled_at", "potential_label"]
@@ -22,24 +25,56 @@ def _preview_order():
     return [F.col(c).asc_nulls_first() for c in PREVIEW_ORDER]
 
 
+def _counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """column_name, n_missing and n_rows of the raw join, without joining its rows.
+
+    Scores and verdicts are counted per assessment key first; a key with k
+    verdicts repeats each of its scores k times, one without any keeps them once.
+    """
+    t = Tables(spark, data_dir)
+    verdict_columns = t.verdicts.select(*VERDICT_COLUMNS)
+    scores = t.ratings.groupBy(*ASSESSMENT_KEY).agg(F.count("*").alias("scores"), *P.missing_sums(t.ratings)).alias("s")
+    verdicts = t.verdicts.groupBy(*ASSESSMENT_KEY).agg(
+        F.count("*").alias("verdicts"), *P.missing_sums(verdict_columns)
+    ).alias("v")
+    joined = scores.join(verdicts, null_safe_on(scores, verdicts, ASSESSMENT_KEY), "left")
+    repeats = F.coalesce("verdicts", F.lit(1))
+    sums = [F.sum(F.col(f"missing_{c}") * repeats).alias(c) for c in t.ratings.columns]
+    sums += [F.sum(F.col("scores") * F.coalesce(f"missing_{c}", F.lit(1))).alias(c) for c in VERDICT_COLUMNS]
+    wide = joined.agg(F.coalesce(F.sum(F.col("scores") * repeats), F.lit(0)).alias("n_rows"), *sums)
+    names = [*t.ratings.columns, *VERDICT_COLUMNS]
+    per_column = [F.struct(F.lit(c).alias("column_name"), F.coalesce(c, F.lit(0)).alias("n_missing")) for c in names]
+    return wide.select("n_rows", F.explode(F.array(*per_column)).alias("c")).select("c.*", "n_rows")
+
+
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and column counts of the raw join."""
-    return P.table_shape(joined_assessments(spark, data_dir))
+    return _counts(spark, data_dir).agg(F.max("n_rows").alias("n_rows"), F.count("*").cast("int").alias("n_columns"))
 
 
 def column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name and SQL type of each column of the raw join."""
-    return P.column_types(spark, joined_assessments(spark, data_dir))
+    """Name and SQL type of each column of the raw join, as the stored files have them."""
+    verdicts = stored_schema(spark, data_dir, "potential_labels")
+    fields = [*stored_schema(spark, data_dir, "ratings").fields, *(verdicts[c] for c in VERDICT_COLUMNS)]
+    return P.column_types(spark, StructType(fields))
 
 
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL (and NaN) values per column of the raw join."""
-    return P.missing_counts(joined_assessments(spark, data_dir))
+    return _counts(spark, data_dir).drop("n_rows")
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact distinct non-missing values per column of the raw join."""
-    return P.distinct_counts(joined_assessments(spark, data_dir))
+    """Exact distinct non-missing values per column of the raw join.
+
+    A left join keeps every score, so the score columns need no join; of the
+    verdicts only those with scores count.
+    """
+    t = Tables(spark, data_dir)
+    keys = t.ratings.select(*ASSESSMENT_KEY).distinct().alias("s")
+    verdicts = t.verdicts.alias("v")
+    joined = verdicts.join(keys, null_safe_on(verdicts, keys, ASSESSMENT_KEY), "left_semi").select(*VERDICT_COLUMNS)
+    return P.distinct_counts(t.ratings).unionByName(P.distinct_counts(joined))
 
 
 def first_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +86,11 @@ def first_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type, missing count, distinct count and first five values of every column.
 
-    Two aggregates over the raw join (row and missing counts in one pass,
-    distinct counts in another) and one distributed top-five; the per-column
-    results have one row per column and are joined on the column name.
+    Only the first rows need the join itself, as a distributed top five; the
+    per-column results have one row per column and are joined on its name.
     """
+    types, missing, distinct = (f(spark, data_dir) for f in (column_types, _counts, distinct_counts))
     joined = joined_assessments(spark, data_dir)
-    types = P.column_types(spark, joined)
-    missing = P.missing_counts(joined, with_row_count=True)
-    distinct = P.distinct_counts(joined)
     samples = P.first_values(joined, _preview_order()).drop("pos")
     return (
         types.join(missing, "column_name")

@@ -103,26 +103,28 @@ def incomplete_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analyses whose current scores miss expected attributes or carry unexpected ones."""
     t = Tables(spark, data_dir)
     cat = t.catalog
-    clean = current_scores(t.ratings)
-    position = clean.groupBy("analysis_id").agg(F.min("position_id").alias("analysis_position"))
-    rows = clean.join(position.where(F.col("analysis_position").isNotNull()), "analysis_id")
-    expected = cat.expected_for("analysis_position")
-    n_expected = F.when(F.col("analysis_position") == 1, F.lit(len(cat.goalkeeper))).otherwise(
-        F.lit(len(cat.outfield))
+    sets = {"goalkeeper": cat.goalkeeper, "outfield": cat.outfield}
+    known = {name: F.col("attribute_id").isin(ids) for name, ids in sets.items()}
+    per = current_scores(t.ratings).groupBy("analysis_id").agg(
+        F.min("position_id").alias("position_id"),
+        *[F.count_if(is_in & F.col("attribute_value").isNotNull()).alias(f"present_{x}") for x, is_in in known.items()],
+        *[F.count_if(~is_in).alias(f"unexpected_{x}") for x, is_in in known.items()],
     )
-    per = rows.groupBy("analysis_id", "analysis_position").agg(
-        F.count(F.when(expected & F.col("attribute_value").isNotNull(), True)).alias("n_present"),
-        F.count(F.when(~expected, True)).alias("n_unexpected"),
-    )
-    out = per.select(
+
+    def by_position(goalkeeper, outfield):
+        return F.when(F.col("position_id") == 1, goalkeeper).otherwise(outfield).cast("bigint")
+
+    out = per.where("position_id is not null").select(
         "analysis_id",
-        F.col("analysis_position").alias("position_id"),
-        n_expected.cast("bigint").alias("n_expected"),
-        F.col("n_present").cast("bigint"),
-        (n_expected - F.col("n_present")).cast("bigint").alias("n_missing"),
-        F.col("n_unexpected").cast("bigint"),
+        "position_id",
+        by_position(F.lit(len(cat.goalkeeper)), F.lit(len(cat.outfield))).alias("n_expected"),
+        by_position(F.col("present_goalkeeper"), F.col("present_outfield")).alias("n_present"),
+        by_position(F.col("unexpected_goalkeeper"), F.col("unexpected_outfield")).alias("n_unexpected"),
+    )
+    counted = out.withColumn("n_missing", F.col("n_expected") - F.col("n_present"))
+    return counted.where("n_missing > 0 or n_unexpected > 0").select(
+        "analysis_id", "position_id", "n_expected", "n_present", "n_missing", "n_unexpected"
     )
-    return out.where((F.col("n_missing") > 0) | (F.col("n_unexpected") > 0))
 
 
 def one_row_per_match(matches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ attribute catalog; pass them in.
 
 from __future__ import annotations
 
-from scoutlens.plans import analytics, assessments, features, ingest, modeling, profiling, quality, validation
+from scoutlens.plans import analytics, assessments, features, ingest, modeling, profiling, quality, scouting, validation
 
 
 def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) -> dict[str, str]:
@@ -54,6 +54,8 @@ def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) ->
         "competition_label_summary": analytics.COMPETITION_LABEL_SUMMARY_SQL,
         "top_players_by_attribute": analytics.TOP_PLAYERS_BY_ATTRIBUTE_SQL,
         "verdict_mix_by_month": analytics.VERDICT_MIX_BY_MONTH_SQL,
+        "player_scouting_report": scouting.PLAYER_SCOUTING_REPORT_SQL,
+        "scout_verdict_agreement": scouting.SCOUT_VERDICT_AGREEMENT_SQL,
         "ingest_rating_exports": ingest.INGEST_RATING_EXPORTS_SQL,
         "ingest_label_exports": ingest.INGEST_LABEL_EXPORTS_SQL,
         "quarantine_export_lines": ingest.QUARANTINE_EXPORT_LINES_SQL,

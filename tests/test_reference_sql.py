@@ -15,6 +15,7 @@ from scoutlens.plans import (
     modeling,
     profiling,
     quality,
+    scouting,
     validation,
 )
 from scoutlens.plans.reference import reference_sql
@@ -53,6 +54,8 @@ JOBS = {
     "competition_label_summary": analytics.competition_label_summary,
     "top_players_by_attribute": analytics.top_players_by_attribute,
     "verdict_mix_by_month": analytics.verdict_mix_by_month,
+    "player_scouting_report": scouting.player_scouting_report,
+    "scout_verdict_agreement": scouting.scout_verdict_agreement,
     "ingest_rating_exports": ingest.ingest_rating_exports,
     "ingest_label_exports": ingest.ingest_label_exports,
     "quarantine_export_lines": ingest.quarantine_export_lines,
@@ -63,11 +66,9 @@ JOBS = {
     "similar_players_knn": modeling.similar_players_knn,
 }
 
-# On the odd sample (NULLs, repeated rows and keys) the jobs whose result is
-# fully fixed by the data; the others can break ties between rows that differ
-# only in columns the ordering rules do not mention.
+# Also compared on the sample with NULLs, repeated rows and repeated keys.
 ODD_JOBS = [
-    "latest_verdicts", "table_shape", "missing_counts", "distinct_counts", "position_value_counts",
+    "clean_ratings", "attach_labels", "pivot_mean", "feature_matrix", "latest_verdicts", "table_shape", "missing_counts", "distinct_counts", "position_value_counts",
     "label_value_counts", "validate_ratings", "drop_duplicate_ratings", "duplicate_verdict_keys",
     "orphan_verdicts", "late_ratings", "label_rate_by_evaluator", "competition_label_summary", "verdict_mix_by_month",
     "ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines",
