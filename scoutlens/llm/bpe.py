@@ -13,14 +13,13 @@ few times ``reach`` bytes. What it keeps does not grow with the text.
 Within a block of texts each distinct word is merged once, all words in
 lockstep, and its ids are copied to every place where the word stands.
 
-``encode_documents`` gives each document's number of tokens with digests of its
-ids and of the decoded text. NULL and empty texts have no tokens.
+``encode_documents`` gives each document's ids, ``decode_documents`` the text of
+ids. NULL and empty texts have no tokens, and decode to an empty text.
 """
 
 from __future__ import annotations
 
 import codecs
-import hashlib
 import json
 import os
 import unicodedata
@@ -35,7 +34,7 @@ from pyspark.sql import functions as F
 from scoutlens.llm.words import Block, hash_spans, text_blocks
 
 VOCABULARY = "byte_bpe_50k.json"
-DECODE_IDS = 65_536  # ids decoded at a time
+DECODE_IDS, DECODE_ROWS = 65_536, 1_024  # decoded at a time
 
 LETTER, NUMBER, SPACE, OTHER = range(4)
 WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -278,28 +277,43 @@ def encoded_batches(vocabulary, batches: Iterator[pa.RecordBatch], text: str = "
 
 
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """doc_id, n_tokens, ids_sha256 (ids as little-endian 32-bit integers) and decoded_sha256 (UTF-8) of each document."""
+    """doc_id, n_tokens and ids (little-endian 32-bit integers) of each document."""
     vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
 
-    def digests(batches):
-        for rows, encoder, ids, begins in encoded_batches(vocabulary, batches):
-            encoded, decoded = [], []
-            for a, b in zip(begins[:-1], begins[1:], strict=True):
-                encoded.append(hashlib.sha256(ids[a:b].astype("<u4").tobytes()).hexdigest())
-                digest = hashlib.sha256()
-                for part in encoder.decode(ids[a:b]):
-                    digest.update(part.encode())
-                decoded.append(digest.hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(np.diff(begins)), pa.array(encoded), pa.array(decoded)],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    def encode(batches):
+        for rows, _, ids, begins in encoded_batches(vocabulary, batches):
+            packed = [own.tobytes() for own in np.split(ids.astype("<u4"), begins[1:-1])]
+            columns = [rows.column("doc_id"), pa.array(np.diff(begins)), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(encode, "doc_id long, n_tokens long, ids binary")
+
+
+def decode_documents(encoded: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``encoded`` (doc_id, n_tokens, ids) with the text that the ids stand for."""
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_dir))
+
+    def decode(batches):
+        encoder = _encoder(vocabulary.value)
+        for batch in batches:
+            for start in range(0, batch.num_rows, DECODE_ROWS):
+                rows = batch.slice(start, DECODE_ROWS)
+                texts = ["".join(encoder.decode(np.frombuffer(i.as_buffer(), "<u4"))) for i in rows.column("ids")]
+                yield rows.append_column("text", pa.array(texts, pa.string()))
+
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(
+        decode, "doc_id long, n_tokens long, ids binary, text string"
+    )
+
+
+def with_digests(decoded: DataFrame) -> DataFrame:
+    """doc_id and n_tokens with digests of the ids and of the decoded text."""
+    return decoded.select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     )
 
 
 def encode_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode and decode every text of ``documents``."""
-    return encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    """Encode every text of ``documents`` and decode it again."""
+    return with_digests(decode_documents(encode_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))))

@@ -32,43 +32,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from scoutlens.llm.words import Words, mix, read_words, text_blocks, window_hashes
+from scoutlens.llm.packed import RETURNED, dealt, from_planes, to_documents
+from scoutlens.llm.words import Words, read_words, text_blocks, window_hashes
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = (WINDOW_WORDS + 1) // 2
 
-FOUND = "part int, hashes binary, docs binary"
 CUT = StructType().add("text", StringType()).add("n_words", LongType()).add("n_removed", LongType())
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Bytes of an array, all first bytes first: what changes seldom lies together and compresses well."""
-    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
-
-
-def _from_planes(parts: list[bytes], kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    arrays = [np.frombuffer(p, np.uint8).reshape(size, -1).T.copy().view(kind)[:, 0] for p in parts if p]
-    return np.concatenate([np.zeros(0, kind), *arrays])
-
-
-def _dealt(keys: np.ndarray, hashes: np.ndarray, docs: np.ndarray, parts: int, kind: type) -> list[tuple[bytes, bytes]]:
-    """Packed hashes and ids for each of ``parts`` tasks, dealt by the high bits of ``keys``."""
-    which = (keys >> np.uint64(32)) % np.uint64(parts)
-    order = np.argsort(which.astype(np.uint16 if parts < 65536 else np.int64), kind="stable")
-    edges = np.searchsorted(which[order], np.arange(parts + 1))
-    hashes, docs = hashes[order].astype(kind), docs[order]
-    return [(_planes(hashes[a:b]), _planes(docs[a:b])) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-
-
-def _to_documents(docs: np.ndarray, hashes: np.ndarray, parts: int) -> pa.RecordBatch:
-    """Hashes on their way back to their documents, one row per receiving task."""
-    packed = _dealt(mix(docs.view(np.uint64)), hashes, docs, parts, hashes.dtype.type)
-    packed = [(k, h, d) for k, (h, d) in enumerate(packed) if h]
-    arrays = [pa.array([r[i] for r in packed], kind) for i, kind in enumerate([pa.int32(), pa.binary(), pa.binary()])]
-    return pa.RecordBatch.from_arrays(arrays, ["part", "hashes", "docs"])
-
-
 def _by_document(found: DataFrame, parts: int, kind: type) -> DataFrame:
     """of_doc and hashes, one row per document that got any."""
 
@@ -76,8 +48,8 @@ def _by_document(found: DataFrame, parts: int, kind: type) -> DataFrame:
         batches = list(batches)
         if batches:
             table = pa.Table.from_batches(batches)
-            docs = _from_planes(table["docs"].to_pylist(), np.int64)
-            hashes = _from_planes(table["hashes"].to_pylist(), kind)
+            docs = from_planes(table["docs"].to_pylist(), np.int64)
+            hashes = from_planes(table["hashes"].to_pylist(), kind)
             order = np.lexsort((hashes, docs))
             own, begins = np.unique(docs[order], return_index=True)
             packed = [h.tobytes() for h in np.split(hashes[order], begins[1:])]
@@ -107,8 +79,8 @@ def _anchors_and_probes(docs: DataFrame, parts: int) -> DataFrame:
                 (k, *a, *p)
                 for k, (a, p) in enumerate(
                     zip(
-                        _dealt(hashes[anchors], hashes[anchors], ids[anchors], parts, np.uint32),
-                        _dealt(hashes[whole], hashes[whole], ids[whole], parts, np.uint32),
+                        dealt(hashes[anchors], hashes[anchors], ids[anchors], parts, np.uint32),
+                        dealt(hashes[whole], hashes[whole], ids[whole], parts, np.uint32),
                         strict=True,
                     )
                 )
@@ -131,8 +103,8 @@ def _meet(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    anchors, probes = (_from_planes(table[c].to_pylist(), np.uint32) for c in ("anchors", "probes"))
-    anchor_docs, probe_docs = (_from_planes(table[c].to_pylist(), np.int64) for c in ("anchor_docs", "probe_docs"))
+    anchors, probes = (from_planes(table[c].to_pylist(), np.uint32) for c in ("anchors", "probes"))
+    anchor_docs, probe_docs = (from_planes(table[c].to_pylist(), np.int64) for c in ("anchor_docs", "probe_docs"))
     if not len(anchors):
         return
     keys, slot_of_anchor = np.unique(anchors, return_inverse=True)
@@ -144,7 +116,7 @@ def _meet(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBa
     np.maximum.at(latest, slots[hit], probe_docs[hit])
     met = latest[slot_of_anchor] > anchor_docs
     docs, hashes = np.concatenate([anchor_docs[met], probe_docs[hit]]), np.concatenate([anchors[met], probes[hit]])
-    yield _to_documents(docs, hashes, parts)
+    yield to_documents(docs, hashes, parts)
 
 
 def _around(words: Words, text: int, met: np.ndarray, anchor_hashes: np.ndarray, whole: np.ndarray) -> np.ndarray:
@@ -171,7 +143,7 @@ def _windows(docs: DataFrame, parts: int) -> DataFrame:
                     places.append(_around(words, text, np.frombuffer(met, np.uint32), anchor_hashes, whole))
                     ids.append(np.full(len(places[-1]), doc_id))
             own = hashes[np.concatenate(places)]
-            packed = _dealt(own, own, np.concatenate(ids), parts, np.uint64)
+            packed = dealt(own, own, np.concatenate(ids), parts, np.uint64)
             packed = [(k, h, d) for k, (h, d) in enumerate(packed) if h]
             arrays = [pa.array([r[i] for r in packed], t) for i, t in enumerate([pa.int32(), pa.binary(), pa.binary()])]
             yield pa.RecordBatch.from_arrays(arrays, ["part", "windows", "docs"])
@@ -185,12 +157,12 @@ def _repeat(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.Record
     if not batches:
         return
     table = pa.Table.from_batches(batches)
-    windows, docs = _from_planes(table["windows"].to_pylist(), np.uint64), _from_planes(table["docs"].to_pylist(), np.int64)
+    windows, docs = from_planes(table["windows"].to_pylist(), np.uint64), from_planes(table["docs"].to_pylist(), np.int64)
     keys, slots = np.unique(windows, return_inverse=True)
     earliest = np.full(len(keys), np.iinfo(np.int64).max)
     np.minimum.at(earliest, slots, docs)
     later = docs > earliest[slots]
-    yield _to_documents(docs[later], windows[later], parts)
+    yield to_documents(docs[later], windows[later], parts)
 
 
 @F.arrow_udf(CUT)
@@ -227,7 +199,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def together(packed: DataFrame, step) -> DataFrame:
-        return packed.repartitionById(parts, F.col("part")).mapInArrow(lambda batches: step(batches, parts), FOUND)
+        return packed.repartitionById(parts, F.col("part")).mapInArrow(lambda batches: step(batches, parts), RETURNED)
 
     def joined(found: DataFrame) -> DataFrame:
         return docs.join(found, F.col("doc_id") == F.col("_of_doc"), "left").drop("_of_doc")

@@ -52,7 +52,8 @@ def test_long_word_is_emitted_in_parts(library, encoder):
 def test_documents(spark, library):
     rows = [(1, "Hello there", 5), (2, None, 6), (3, "", 7), (3, "", 7), (None, "x", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
-    got = {(r.doc_id, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in bpe.encode_documents(docs).collect()}
+    result = bpe.with_digests(bpe.decode_documents(bpe.encode_documents(docs)))
+    got = {(r.doc_id, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in result.collect()}
     expected = set()
     for i, text, _ in rows:
         ids = library.encode(text or "", add_special_tokens=False).ids
