@@ -19,6 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoutlens.functions.columns import VERDICT_CLASSES, valid_label
 from scoutlens.operators.dedupe import keep_best_per_key
@@ -136,7 +137,7 @@ def run_validate_ratings(spark: SparkSession, data_dir: str, work: str) -> DataF
         flagged.unpersist()
 
     run_available(ratings, f"{work}/checkpoint", on_batch)
-    schema = SCHEMAS["ratings"].add("reason", "string")
+    schema = StructType(SCHEMAS["ratings"].fields[:]).add("reason", "string")
     return read_batches(spark, f"{work}/quarantine", schema).drop("batch_id")
 
 

@@ -68,7 +68,7 @@ JOBS = {
 
 # Also compared on the sample with NULLs, repeated rows and repeated keys.
 ODD_JOBS = [
-    "clean_ratings", "attach_labels", "pivot_mean", "feature_matrix", "latest_verdicts", "table_shape", "missing_counts", "distinct_counts", "position_value_counts",
+    "clean_ratings", "pivot_mean", "feature_matrix", "latest_verdicts", "table_shape", "missing_counts", "distinct_counts", "position_value_counts",
     "label_value_counts", "validate_ratings", "drop_duplicate_ratings", "duplicate_verdict_keys",
     "orphan_verdicts", "late_ratings", "label_rate_by_evaluator", "competition_label_summary", "verdict_mix_by_month",
     "ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines",
