@@ -1,17 +1,18 @@
-"""Remove runs of lines that repeat across a corpus, from content-defined chunks.
+"""Remove runs of two or more lines that repeat across a corpus.
 
-A text's lines are cut into chunks where a rolling hash over the last two line
-hashes turns even, so a chunk has two lines or more, four on average. The cuts
-depend on the lines around them alone: a passage is cut alike wherever it
-stands, and a line added above it shifts nothing. A chunk with two or more lines that aren't blank is removed if the same
-bytes stood before: in a document with a smaller id, or earlier in the same one.
-Hashes only find the candidates; the bytes of each are compared with those of
-the chunk's first place.
+Each line and the next one are a pair. A pair is a repeat if the same two lines
+stood before: in a document with a smaller id, or earlier in the same one
+without overlap. Lines of repeated pairs are removed, so a repeated passage goes
+from its first line to its last wherever it stands and whatever surrounds it.
+The first place of each line stays. Hashes only find the candidates; the bytes
+of each are compared with those of the pair's first place.
 
-Everything is DataFrame expressions. Chunks travel as hashes first, and with
-their text only if their hash repeats. First places are minima, gathered on the map side, so
-a chunk that a third of all documents share is one row per task there; in the
-joins adaptive execution splits its rows.
+Blank lines are in no pair; they go or stay with the line before them.
+
+Everything is DataFrame expressions. Pairs travel as hashes first, and with
+their text only if their hash repeats. First places are minima, gathered on the
+map side, so a pair that a third of all documents share is one row per task
+there; in the joins adaptive execution splits its rows.
 
 NULL texts and documents with a NULL id stay as they are. Rows that share an id
 and a text are one document. A text that only repeats others becomes empty; its
@@ -24,38 +25,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def _chunked(docs: DataFrame) -> DataFrame:
-    """``docs`` with its lines in ``_lines`` and the first and last line of each chunk in ``_chunks``."""
-    return (
-        docs.withColumn("_lines", F.split("text", "\n", -1))
-        .withColumn("_hashes", F.expr("transform(_lines, line -> xxhash64(line))"))
-        .withColumn("_even", F.expr("transform(_hashes, (hash, i) -> xxhash64(get(_hashes, i - 1), hash) % 2 = 0)"))
-        .withColumn(
-            "_ends",
-            F.expr(
-                """filter(sequence(0, size(_lines) - 1), i -> i = size(_lines) - 1
-                    or (i between 1 and size(_lines) - 3 and _even[i] and not _even[greatest(i - 1, 0)]))"""
-            ),
-        )
-        .withColumn(
-            "_chunks",
-            F.expr("transform(_ends, (last, k) -> struct(if(k = 0, 0, _ends[greatest(k - 1, 0)] + 1) as first, last))"),
-        )
-        .drop("_hashes", "_even", "_ends")
+def _split(docs: DataFrame) -> DataFrame:
+    """``docs`` with its lines in ``_lines`` and the places of those that aren't blank in ``_full``."""
+    return docs.withColumn("_lines", F.split("text", "\n", -1)).withColumn(
+        "_full", F.expr(r"filter(sequence(0, size(_lines) - 1), i -> _lines[i] rlike '\\S')")
     )
 
 
-OWN_LINES = "slice(_lines, c.first + 1, c.last - c.first + 1)"
-
-
 def _places(docs: DataFrame) -> DataFrame:
-    """Where each chunk of several lines stands, and its hash."""
+    """Where each pair of lines stands, and its hash."""
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    hashes = """transform(slice(_full, 1, greatest(size(_full) - 1, 0)),
+        (i, k) -> xxhash64(_lines[i], _lines[_full[k + 1]]))"""
     return (
-        _chunked(texts.where("doc_id is not null and text is not null"))
-        .select("doc_id", "version", F.posexplode(F.expr(f"transform(_chunks, c -> {OWN_LINES})")).alias("chunk", "own"))
-        .where(F.size(F.filter("own", lambda line: F.trim(line) != "")) >= 2)
-        .select(F.struct("doc_id", "version", "chunk").alias("place"), F.xxhash64("own").alias("hash"))
+        _split(texts.where("doc_id is not null and text is not null"))
+        .select("doc_id", "version", F.posexplode(F.expr(hashes)).alias("pair", "hash"))
+        .select(F.struct("doc_id", "version", "pair").alias("place"), "hash")
     )
 
 
@@ -68,31 +53,31 @@ def _with(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def mark_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_cut``: the text without repeated chunks, its lines, and how many were removed."""
+    """``docs`` with a column ``_cut``: the text without repeated lines, its lines, and how many were removed."""
     places = _places(docs)
     first = places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    marks = places.join(first, "hash").select(
-        "place", F.struct(F.col("place.chunk").alias("chunk"), "hash", F.expr("place = first").alias("is_first")).alias("mark")
+    overlaps = "place.doc_id = first.doc_id and place.version = first.version and place.pair = first.pair + 1"
+    marks = places.join(first, "hash").where(f"not ({overlaps})").select(
+        "place", F.struct(F.col("place.pair").alias("pair"), "hash", F.expr("place = first").alias("is_first")).alias("mark")
     )
+    with_body = """transform(_marks, m -> struct(struct(doc_id, _version as version) as place, m.pair, m.hash, m.is_first,
+        concat(_lines[_full[m.pair]], '\n', _lines[_full[m.pair + 1]]) as body))"""
     bodies = (
-        _chunked(_with(docs, marks))
-        .select("doc_id", "_version", "_lines", "_chunks", F.explode_outer("_marks").alias("mark"))
+        _split(_with(docs, marks))
+        .select(F.explode_outer(F.expr(with_body)).alias("mark"))
         .where("mark is not null")
-        .select(
-            F.struct("doc_id", F.col("_version").alias("version")).alias("place"),
-            "mark.*",
-            F.expr(f"array_join(transform(array(_chunks[mark.chunk]), c -> array_join({OWN_LINES}, '\n')), '')").alias("body"),
-        )
+        .select("mark.*")
     )
     originals = bodies.where("is_first").select("hash", F.col("body").alias("first_body")).dropDuplicates(["hash"])
     removed = bodies.where("not is_first").join(originals, "hash").where("body = first_body")
-    joined = _with(docs, removed.select("place", F.col("chunk").alias("mark"))).withColumnRenamed("_marks", "_removed")
-    kept = _chunked(joined).withColumn(
+    joined = _with(docs, removed.select("place", F.col("pair").alias("mark"))).withColumnRenamed("_marks", "_removed")
+    kept = _split(joined).withColumn(
         "_kept",
         F.expr(
             """if(_removed is null, _lines, flatten(transform(
-                array_except(sequence(0, size(_chunks) - 1), _removed),
-                k -> slice(_lines, _chunks[k].first + 1, _chunks[k].last - _chunks[k].first + 1))))"""
+                array_except(sequence(0, size(_full) - 1), concat(_removed, transform(_removed, k -> k + 1))),
+                k -> slice(_lines, if(k = 0, 0, _full[k]) + 1,
+                    coalesce(get(_full, k + 1), size(_lines)) - if(k = 0, 0, _full[k])))))"""
         ),
     )
     lines = F.coalesce(F.size("_lines"), F.lit(0))
@@ -105,7 +90,7 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated chunks of lines cut out of ``text``; all rows and columns stay."""
+    """``docs`` with repeated runs of lines cut out of ``text``; all rows and columns stay."""
     return mark_repeats(docs).withColumn("text", F.col("_cut.text")).select(docs.columns)
 
 

@@ -41,3 +41,19 @@ def test_repeat_inside_one_document(spark):
     left = kept_lines(spark, [(1, text, "a", 1)])[1].split("\n")
     assert set(left) == set(LONG)
     assert len(left) < 2 * len(LONG)
+
+
+def test_short_runs_between_other_lines(spark):
+    """Every run of two lines or more goes, also if it is part of a longer one."""
+    rows = [(0, "\n".join(LONG))]
+    for k in range(38):
+        rows.append((1 + k, "\n".join([f"before {k}", *LONG[k : k + 2 + k % 3], "", f"after {k}"])))
+    rows.append((100, "before 100\nline number 7 of a passage\nafter 100"))
+    rows.append((101, "\n" + "\n\n".join(LONG[:5]) + "\n\n"))
+    got = kept_lines(spark, [(i, text, "a", 1) for i, text in rows])
+    assert got == {**dict(rows), **{1 + k: f"before {k}\nafter {k}" for k in range(38)}, 101: ""}
+
+
+def test_equal_lines_in_a_row(spark):
+    rows = [(1, "same\nsame\nsame", "a", 1), (2, "\n".join(["other"] * 6), "b", 2)]
+    assert kept_lines(spark, rows) == {1: "same\nsame\nsame", 2: "other\nother"}
