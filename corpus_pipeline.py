@@ -3,23 +3,29 @@
 Each stage reads what the one before kept, as Parquet in the shared folder that
 ``spark.checkpoint.dir`` names: texts that the quality classifier rejects go,
 repeated lines are cut, one document of each group of near duplicates stays,
-repeated passages are cut, and what is left is packed into sequences.
+repeated passages are cut, and what is left is packed into sequences. Documents
+that a cut leaves without words, such as exact copies, go as well.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scoutlens.llm import line_dedup, near_dedup, packing, quality_classifier, substring_dedup
 from scoutlens.session import scratch_path
 
 
+def _with_words(docs: DataFrame) -> DataFrame:
+    return docs.where(F.col("text").rlike(r"\S"))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return quality_classifier.keep_good(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return line_dedup.remove_repeats(docs)
+    return _with_words(line_dedup.remove_repeats(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return substring_dedup.remove_repeats(docs)
+    return _with_words(substring_dedup.remove_repeats(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

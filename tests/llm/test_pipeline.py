@@ -18,6 +18,8 @@ def test_stages(spark):
     rows += [(200 + i, " ".join(w + "%%%" for w in text(80).split()), "en", "s") for i in range(60)]
     rows += [(300, rows[5][1], "en", "s"), (301, rows[6][1] + " more", "en", "s")]  # copies
     rows += [(400 + i, f"{text(70)} {passage} {text(70)}", None, None) for i in range(3)]
+    lines = "\n".join(text(30) for _ in range(4))
+    rows += [(500 + i, lines, "en", "s") for i in range(3)]  # copies of several lines
     folder = tempfile.mkdtemp(prefix="scoutlens-corpus-")
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -30,8 +32,16 @@ def test_stages(spark):
         kept.write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     left = {r.doc_id: r.text for r in docs.collect()}
-    assert left.keys() == {*range(120), 400, 401, 402}
+    assert left.keys() == {*range(120), 400, 401, 402, 500}
     assert all(left[i] == text for i, text, *_ in rows[:120])
     assert passage in left[400] and len(left[401].split()) == len(left[402].split()) == 140
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert {p.doc_id for p in pieces} == left.keys()
+
+
+def test_copies_leave_no_empty_documents(spark):
+    text = "\n".join(f"line {k} of a text with several lines" for k in range(6))
+    docs = spark.createDataFrame([(i, text) for i in range(1, 6)], "doc_id long, text string")
+    for stage in (corpus_pipeline.cut_repeated_lines, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert [tuple(r) for r in docs.collect()] == [(1, text)]
