@@ -4,9 +4,11 @@ Every text is measured: words and their letters, signs of markup, repeated
 lines, words in repeated runs of three. Two fixed rules reject what is too short
 or mostly repeats itself. For the rest, fixed cutoffs would misjudge whole
 languages or sources, so each pair of language and source gets its own: a value
-is out of line beyond its quartiles by ``FENCE`` times their distance. Quartiles
-come from mergeable quantile sketches, one per language and source; where that
-has fewer than ``ENOUGH`` documents, the sketches of its language are merged.
+is out of line beyond the median by ``FENCE`` times the distance from the lower
+quartile to the median. Both are untouched by bad texts until these are half of
+a source. They come from mergeable quantile sketches, one per language and
+source; where that has fewer than ``ENOUGH`` documents, the sketches of its
+language are merged.
 
 Everything is DataFrame expressions. Texts are read once, the measures are
 checkpointed (a few numbers a document), and only sketches of a few kilobytes
@@ -25,9 +27,9 @@ from scoutlens.session import checkpoint_dir
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-FENCE = 3.0
+FENCE = 7.0  # for evenly spread values as far out as three times the quartiles' distance beyond the upper one
 ENOUGH = 200
-#: Shares judged per text, and the least distance from the quartiles that counts as out of line.
+#: Shares judged per text, and the least distance from the median that counts as out of line.
 SHARES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.05),
     "repeat_share": ("n_repeat_words / greatest(n_words, 1)", 0.2),
@@ -91,8 +93,8 @@ def _fences(sketched: DataFrame, keys: list[str]) -> DataFrame:
     )
     limits = []
     for name, (_, least) in SHARES.items():
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        limits.append((high + F.greatest(FENCE * (high - low), F.lit(least))).alias(f"{name}_limit"))
+        low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.5))
+        limits.append((middle + F.greatest(FENCE * (middle - low), F.lit(least))).alias(f"{name}_limit"))
     return merged.select(*keys, "documents", *limits)
 
 

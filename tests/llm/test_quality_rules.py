@@ -47,3 +47,11 @@ def test_limits_follow_the_source(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert [r.doc_id for r in quality_rules.judged(docs).where("not kept").collect()] == [5000]
     assert quality_rules.judged(docs.limit(0)).count() == 0
+
+
+def test_source_with_many_bad_texts(spark):
+    """Made-up markup leftovers are out of line also where they are two fifths of a source."""
+    rng = random.Random(6)
+    rows = [(i, " ".join(f"word{rng.randrange(500)}" + "<>" * (i % 5 < 2) for _ in range(80)), "en", "s") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in quality_rules.judged(docs).where("kept").collect()} == {i for i in range(300) if i % 5 >= 2}
