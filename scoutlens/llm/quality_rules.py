@@ -7,8 +7,9 @@ languages or sources, so each pair of language and source gets its own: a value
 is out of line beyond the median by ``FENCE`` times the distance from the lower
 quartile to the median. Both are untouched by bad texts until these are half of
 a source. They come from mergeable quantile sketches, one per language and
-source; where that has fewer than ``ENOUGH`` documents, the sketches of its
-language are merged.
+source. Few documents say little about their source, so its limits are blended
+with those of its whole language; their weight grows smoothly with the number of
+documents and is a half at ``EVEN``.
 
 Everything is DataFrame expressions. Texts are read once, the measures are
 checkpointed (a few numbers a document), and only sketches of a few kilobytes
@@ -28,7 +29,7 @@ from scoutlens.session import checkpoint_dir
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 FENCE = 7.0  # for evenly spread values as far out as three times the quartiles' distance beyond the upper one
-ENOUGH = 200
+EVEN = 50
 #: Shares judged per text, and the least distance from the median that counts as out of line.
 SHARES = {
     "symbol_share": ("n_symbols / greatest(word_chars, 1)", 0.05),
@@ -108,13 +109,12 @@ def judged(docs: DataFrame) -> DataFrame:
     ).checkpoint()
     own = _fences(sketched, ["lang", "source"]).alias("own")
     wide = _fences(sketched, ["lang"]).alias("wide")
+    weight = F.pow("own.documents", F.lit(2)) / (F.pow("own.documents", F.lit(2)) + EVEN**2)
     limits = own.join(wide, F.col("own.lang").eqNullSafe(F.col("wide.lang"))).select(
         F.col("own.lang").alias("of_lang"),
         F.col("own.source").alias("of_source"),
         *(
-            F.when(F.col("own.documents") >= ENOUGH, F.col(f"own.{name}_limit"))
-            .otherwise(F.col(f"wide.{name}_limit"))
-            .alias(f"{name}_limit")
+            (weight * F.col(f"own.{name}_limit") + (1 - weight) * F.col(f"wide.{name}_limit")).alias(f"{name}_limit")
             for name in SHARES
         ),
     )

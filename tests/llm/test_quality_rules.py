@@ -55,3 +55,13 @@ def test_source_with_many_bad_texts(spark):
     rows = [(i, " ".join(f"word{rng.randrange(500)}" + "<>" * (i % 5 < 2) for _ in range(80)), "en", "s") for i in range(300)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     assert {r.doc_id for r in quality_rules.judged(docs).where("kept").collect()} == {i for i in range(300) if i % 5 >= 2}
+
+
+def test_small_source_has_its_own_say(spark):
+    """Texts with many signs, as made up here, are normal for their source whether it has 150 documents or 300."""
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"word{rng.randrange(500)}" + "<>" * (i < 300 and k % 2) for k in range(80))) for i in range(1300)]
+    for size in (150, 300):
+        some = [(i, text, "en", "code" if i < 300 else "prose") for i, text in rows if i < size or i >= 300]
+        docs = spark.createDataFrame(some, "doc_id long, text string, lang string, source string")
+        assert quality_rules.judged(docs).where("not kept").count() == 0
