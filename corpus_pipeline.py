@@ -4,7 +4,8 @@ Each stage reads what the one before kept, as Parquet in the shared folder that
 ``spark.checkpoint.dir`` names: texts that the quality classifier rejects go,
 repeated lines are cut, one document of each group of near duplicates stays,
 repeated passages are cut, and what is left is packed into sequences. Documents
-that a cut leaves without words, such as exact copies, go as well.
+that a cut leaves without words, such as exact copies, go when the next stage
+reads them.
 """
 
 from __future__ import annotations
@@ -25,19 +26,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _with_words(line_dedup.remove_repeats(docs))
+    return line_dedup.remove_repeats(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return near_dedup.keep_one_of_each(docs)
+    return near_dedup.keep_one_of_each(_with_words(docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return _with_words(substring_dedup.remove_repeats(docs))
+    return substring_dedup.remove_repeats(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return packing.with_digests(packing.pack_documents(docs))
+    return packing.with_digests(packing.pack_documents(_with_words(docs)))
 
 
 STAGES = [
