@@ -27,6 +27,7 @@ from scoutlens.llm.labelled import fit_sigmoid, fold_of, sigmoid, training_sampl
 from scoutlens.llm.words import Block, mix, read_words, text_blocks, window_hashes
 
 FIT_ROWS = 8_000
+BLOCK_BYTES = 1 << 20  # a block's n-grams take some 45 times its size
 FEATURE_BITS = 18
 FEATURES = 1 << FEATURE_BITS
 COST = 1.0
@@ -104,7 +105,7 @@ def fit(sample: DataFrame) -> Model:
 
     def hashed(batches):
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
+            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 own, begins = ngrams(block)
                 rows = batch.slice(block.first, len(begins) - 1)
                 grams = [own[a:b].astype("<i4").tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
@@ -133,7 +134,7 @@ def quality_score(model: Model, text: Column) -> Column:
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         model, out = sent.value, []
-        for block in text_blocks(texts):
+        for block in text_blocks(texts, BLOCK_BYTES):
             own, begins = ngrams(block)
             counts = np.diff(begins)
             sums = np.bincount(np.repeat(np.arange(len(counts)), counts), model.weights[own], len(counts))
