@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from scoutlens.plans import (
+    activity,
     analytics,
     assessments,
     consensus,
     evaluation,
     features,
+    history,
     incremental,
     ingest,
     modeling,
@@ -20,7 +22,7 @@ from scoutlens.streaming import jobs as streaming
 
 _MODULES = [
     assessments, features, profiling, quality, analytics, ingest, validation, modeling,
-    evaluation, scouting, consensus, incremental, streaming,
+    evaluation, scouting, activity, history, consensus, incremental, streaming,
 ]
 
 _NAMES = {
@@ -56,8 +58,12 @@ _NAMES = {
         "importance_tree", "importance_forest", "importance_split_count", "importance_boosting",
         "compare_classifiers_cv", "explain_feature_importance",
     ],
-    evaluation: ["evaluate_own_model", "calibration_by_model", "tune_classifiers", "backtest_by_month"],
+    evaluation: [
+        "evaluate_own_model", "calibration_by_model", "tune_classifiers", "backtest_by_month", "explain_own_model", "attribute_selection_path",
+    ],
     scouting: ["player_scouting_report", "scout_verdict_agreement"],
+    activity: ["scouting_sessions", "distinct_players_by_period", "player_teams"],
+    history: ["score_history", "point_in_time_features"],
     consensus: ["scout_consensus_iterative", "scout_offset_by_attribute_group"],
     incremental: ["refresh_feature_table_incremental"],
     streaming: [

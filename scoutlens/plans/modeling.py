@@ -11,6 +11,9 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml import Estimator
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,17 +82,26 @@ def lr_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def _importance_frame(spark: SparkSession, names: list[str], values: list[float]) -> DataFrame:
-    """feature, importance and rank (by importance, then feature position), one row per feature."""
-    order = sorted(range(len(names)), key=lambda i: (-values[i], i))
-    rows = [(names[i], float(values[i]), rank) for rank, i in enumerate(order, 1)]
+def importance_frame(spark: SparkSession, names: list[str], values: list[float | None]) -> DataFrame:
+    """feature, importance and rank (by importance, NULL last, then feature position), one row per feature."""
+    order = sorted(range(len(names)), key=lambda i: (values[i] is None, -(values[i] or 0.0), i))
+    rows = [(names[i], values[i], rank) for rank, i in enumerate(order, 1)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
 
 
 def model_importances(spark: SparkSession, data_dir: str, model, data: DataFrame | None = None) -> DataFrame:
-    """Ranked importances of any model whose fitted form has ``importances()``, fitted on the 80% training part."""
-    fitted = fit_on_all(_input(spark, data_dir, data).where(F.col("part") == "train"), model)
-    return _importance_frame(spark, feature_labels(spark, data_dir), fitted.importances().tolist())
+    """Ranked importances of any model that has them, fitted on the 80% training part.
+
+    A ``pyspark.ml`` estimator is fitted on all of its rows, and its model must have
+    ``featureImportances``; what another model's ``fit`` returns needs ``importances()``.
+    """
+    training = _input(spark, data_dir, data).where(F.col("part") == "train")
+    if isinstance(model, Estimator):
+        found = model.fit(training.withColumn("features", array_to_vector("features"))).featureImportances
+        values = found.toArray().tolist() if isinstance(found, Vector) else found
+    else:
+        values = fit_on_all(training, model).importances().tolist()
+    return importance_frame(spark, feature_labels(spark, data_dir), values)
 
 
 def importance_tree(spark: SparkSession, data_dir: str, data: DataFrame | None = None) -> DataFrame:

@@ -7,7 +7,19 @@ attribute catalog; pass them in.
 
 from __future__ import annotations
 
-from scoutlens.plans import analytics, assessments, features, ingest, modeling, profiling, quality, scouting, validation
+from scoutlens.plans import (
+    activity,
+    analytics,
+    assessments,
+    features,
+    history,
+    ingest,
+    modeling,
+    profiling,
+    quality,
+    scouting,
+    validation,
+)
 
 
 def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) -> dict[str, str]:
@@ -56,6 +68,10 @@ def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) ->
         "verdict_mix_by_month": analytics.VERDICT_MIX_BY_MONTH_SQL,
         "player_scouting_report": scouting.PLAYER_SCOUTING_REPORT_SQL,
         "scout_verdict_agreement": scouting.SCOUT_VERDICT_AGREEMENT_SQL,
+        "score_history": history.SCORE_HISTORY_SQL,
+        "point_in_time_features": history.point_in_time_sql(outfield_ids),
+        "scouting_sessions": activity.SCOUTING_SESSIONS_SQL,
+        "player_teams": activity.PLAYER_TEAMS_SQL,
         "ingest_rating_exports": ingest.INGEST_RATING_EXPORTS_SQL,
         "ingest_label_exports": ingest.INGEST_LABEL_EXPORTS_SQL,
         "quarantine_export_lines": ingest.QUARANTINE_EXPORT_LINES_SQL,

@@ -8,9 +8,11 @@ import pytest
 
 from frames import assert_same_rows, collect_frame, duck_frame
 from scoutlens.plans import (
+    activity,
     analytics,
     assessments,
     features,
+    history,
     ingest,
     modeling,
     profiling,
@@ -56,6 +58,10 @@ JOBS = {
     "verdict_mix_by_month": analytics.verdict_mix_by_month,
     "player_scouting_report": scouting.player_scouting_report,
     "scout_verdict_agreement": scouting.scout_verdict_agreement,
+    "score_history": history.score_history,
+    "point_in_time_features": history.point_in_time_features,
+    "scouting_sessions": activity.scouting_sessions,
+    "player_teams": activity.player_teams,
     "ingest_rating_exports": ingest.ingest_rating_exports,
     "ingest_label_exports": ingest.ingest_label_exports,
     "quarantine_export_lines": ingest.quarantine_export_lines,
@@ -72,6 +78,7 @@ ODD_JOBS = [
     "label_value_counts", "validate_ratings", "drop_duplicate_ratings", "duplicate_verdict_keys",
     "orphan_verdicts", "late_ratings", "label_rate_by_evaluator", "competition_label_summary", "verdict_mix_by_month",
     "ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines",
+    "score_history", "point_in_time_features", "scouting_sessions", "player_teams",
 ]
 
 TABLES = ["ratings", "potential_labels", "matches", "export_lines", "positions", "attributes"]
