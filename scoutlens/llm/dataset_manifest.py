@@ -13,9 +13,10 @@ recompute that root, so a changed row is found without reading any other.
    ``LEVELS`` levels above, with the siblings in between. One task handles a
    block of at most 729 nodes. The number of jobs grows with the logarithm of
    the largest source.
-3. ``verify`` climbs from every leaf with a recursive query: each turn looks up
-   the row of the present node, appends its siblings to the proof and folds them
-   into the digest of the received row.
+3. ``verify`` climbs from every leaf with a recursive query: each turn follows the
+   link to a higher node, appends the siblings on the way to the proof and folds
+   them into the digest of the received row. Above the first block there are few
+   nodes, so the rows that climb needn't be dealt out anew to find theirs.
 
 NULL fields are told apart from empty ones; a NULL source is a source of its own
 and comes first, as do NULL ids. Rows that share source and id are ordered by
@@ -24,6 +25,8 @@ digest. An empty table has no rows to verify. Extra columns are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -45,19 +48,24 @@ _RAISED = f"""aggregate(
             i -> sha2(array_join(slice(element_at(levels, -1), int({RUN} * i + 1), {RUN}), ''), 256)))),
     levels -> struct(
         element_at(levels, -1)[0] as hash,
-        transform(own.node, (node, place) -> struct(node, transform(slice(sequence(0, {LEVELS - 1}), 1, up), k ->
+        transform(own, (one, place) -> struct(one.node, one.hash, transform(slice(sequence(0, {LEVELS - 1}), 1, up), k ->
             transform(array(int(place / power({RUN}, k))), i -> struct(
                 unhex(array_join(slice(levels[k], i - i % {RUN} + 1, i % {RUN}), '')) as before,
                 unhex(array_join(slice(levels[k], i + 2, {RUN - 1} - i % {RUN}), '')) as after))[0]) as path)) as links))"""
 
-_CLIMB = """
+#: Siblings along a path from end to end, and the digest that a node's digest leads to there.
+_SIBLINGS = "aggregate({of}.path, X'', (all, s) -> concat(all, s.before, s.after))"
+_FOLDED = "aggregate({of}.path, {digest}, (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256))"
+
+_CLIMB = f"""
 WITH RECURSIVE climb(doc_id, leaf, node, subroot, siblings, folded) AS (
-    SELECT doc_id, leaf, node, CAST(NULL AS STRING), X'', received FROM {leaves}
+    SELECT l.node.doc_id, l.hash, l.parent, l.top, {_SIBLINGS.format(of="l")},
+        {_FOLDED.format(of="l", digest="coalesce(l.node.received, l.hash)")}
+    FROM {{leaves}} l
     UNION ALL
-    SELECT c.doc_id, c.leaf, n.parent, coalesce(c.subroot, n.top),
-        concat(c.siblings, aggregate(n.path, X'', (all, s) -> concat(all, s.before, s.after))),
-        aggregate(n.path, c.folded, (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256))
-    FROM climb c JOIN {nodes} n ON c.node = n.node
+    SELECT c.doc_id, c.leaf, n.parent, coalesce(c.subroot, n.top), concat(c.siblings, {_SIBLINGS.format(of="n")}),
+        {_FOLDED.format(of="n", digest="c.folded")}
+    FROM climb c JOIN {{nodes}} n ON c.node = n.node
 )
 SELECT doc_id, leaf, subroot, sha2(lower(hex(siblings)), 256) AS proof_sha256, folded AS folded_root
 FROM climb WHERE node = 'root'
@@ -74,9 +82,13 @@ def row_digest(*fields: Column) -> Column:
 
 
 def leaves(docs: DataFrame, received: Column | None = None) -> DataFrame:
-    """source, doc_id, ``leaf`` and ``received``, the digest of the row as it arrived (by default, as it is)."""
+    """source, doc_id, ``leaf`` and ``received``: the digest of the row as it arrived, NULL if that is the leaf.
+
+    By default all rows arrived as they are.
+    """
     leaf = row_digest(*(F.col(name) for name in FIELDS))
-    return docs.select("source", "doc_id", leaf.alias("leaf"), (leaf if received is None else received).alias("received"))
+    changed = F.lit(None).cast("string") if received is None else F.nullif(received, leaf)
+    return docs.select("source", "doc_id", leaf.alias("leaf"), changed.alias("received"))
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
@@ -97,62 +109,54 @@ def _placed(rows: DataFrame, order: list[str], path: str) -> DataFrame:
     return joined.withColumn("place", F.col("place") + F.col("before")).drop("part", "of_tree", "of_part", "before")
 
 
-def _raise(level: DataFrame, folder: str, end: Column) -> DataFrame:
-    """Store the links of all levels above ``level`` (tree, node, place, total, hash); returns each tree's top.
+def _raise(level: DataFrame, folder: str, end: Column) -> tuple[DataFrame, list[DataFrame]]:
+    """The top of each tree over the nodes of ``level`` (tree, node, place, total, hash), and the links to it by step.
 
     ``end`` names the node that a finished tree's top is linked to.
     """
-    tops, step = None, 0
+    tops, links = [], []
     up = sum((F.col("total") > RUN**k).cast("int") for k in range(LEVELS))
-    while True:
-        step += 1
-        sorted_nodes = F.sort_array(F.collect_list(F.struct("place", "node", "hash")))
-        blocks = level.groupBy("tree", "total", F.expr(f"place div {BLOCK}").alias("place")).agg(sorted_nodes.alias("own"))
-        finished = F.col("total") <= BLOCK
-        higher = F.concat_ws(":", F.lit(step), "place", "tree")
+    finished = F.col("total") <= BLOCK
+    while not links or not level.isEmpty():
+        own = F.sort_array(F.collect_list(F.struct("place", "hash", "node"))).alias("own")
+        blocks = level.groupBy("tree", "total", F.expr(f"place div {BLOCK}").alias("place")).agg(own)
+        higher = F.concat_ws(":", F.lit(len(links) + 1), "place", "tree")
         raised = blocks.withColumn("up", up).select(
             "tree", "total", "place", F.when(finished, end).otherwise(higher).alias("parent"), F.expr(_RAISED).alias("raised")
         )
-        raised = _stored(raised, f"{folder}-{step}").select("*", "raised.*")
-        top = F.when(finished, F.col("hash")).alias("top")
-        raised.select("parent", top, F.inline("links")).write.mode("append").parquet(f"{folder}-links")
-        ended = raised.where(finished).select("tree", F.col("parent").alias("node"), "hash")
-        tops = ended if tops is None else tops.union(ended)
-        level = raised.where(~finished).select(
-            "tree", F.col("parent").alias("node"), "place", F.expr(f"(total + {BLOCK - 1}) div {BLOCK}").alias("total"), "hash"
-        )
-        if level.isEmpty():
-            return tops
+        raised = _stored(raised, f"{folder}-{len(links)}").select("*", "raised.*")
+        links.append(raised.select("parent", F.when(finished, F.col("hash")).alias("top"), F.inline("links")))
+        tops.append(raised.where(finished).select("tree", F.col("parent").alias("node"), "hash"))
+        total = F.expr(f"(total + {BLOCK - 1}) div {BLOCK}").alias("total")
+        level = raised.where(~finished).select("tree", F.col("parent").alias("node"), "place", total, "hash")
+    return reduce(DataFrame.union, tops), links
 
 
 def build(rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, str | None]:
-    """Rows of ``leaves`` with their ``node``, the links between all nodes, and the root (None without rows).
+    """Links of the leaves and of all nodes above, and the root (None without rows).
 
-    ``folder`` is a new folder for the manifest's tables.
+    ``rows`` comes from ``leaves``; ``folder`` is a new folder for the manifest's tables.
     """
-    spark = rows.sparkSession
     tree = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     rows = _stored(rows.withColumn("tree", tree), f"{folder}/leaves")
     placed = _placed(rows, ["doc_id", "leaf", "received"], f"{folder}/placed")
-    placed = placed.withColumn("node", F.concat_ws(":", F.lit(0), "place", "tree"))
-    level = placed.select("tree", "node", "place", "total", F.col("leaf").alias("hash"))
-    subroots = _raise(level, f"{folder}/sources", F.concat(F.lit("source"), "tree"))
+    level = placed.select("tree", F.struct("doc_id", "received").alias("node"), "place", "total", F.col("leaf").alias("hash"))
+    subroots, (leaf_links, *links) = _raise(level, f"{folder}/sources", F.concat(F.lit("source"), "tree"))
     ordered = _placed(subroots.select(F.lit("").alias("tree"), "node", "hash"), ["node"], f"{folder}/subroots")
-    root = _raise(ordered, f"{folder}/top", F.lit("root")).first()
-    links = spark.read.parquet(f"{folder}/sources-links").union(spark.read.parquet(f"{folder}/top-links"))
-    return placed, links, root and root.hash
+    top, higher = _raise(ordered, f"{folder}/top", F.lit("root"))
+    root = top.first()
+    return leaf_links, reduce(DataFrame.union, links + higher), root and root.hash
 
 
 def verify(rows: DataFrame) -> DataFrame:
     """For each row of ``leaves``: subroot, root, digest of its proof, and the root that the received row leads to."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "manifest")
-    placed, links, root = build(rows, folder)
+    leaf_links, links, root = build(rows, folder)
     limit = spark.conf.get(ROW_LIMIT)
     spark.conf.set(ROW_LIMIT, "-1")  # the default stops a query at a million rows
     try:
-        climbed = spark.sql(_CLIMB, leaves=placed.select("doc_id", "leaf", "node", "received"), nodes=links)
-        climbed = _stored(climbed, f"{folder}/climbed")
+        climbed = _stored(spark.sql(_CLIMB, leaves=leaf_links, nodes=links), f"{folder}/climbed")
     finally:
         spark.conf.set(ROW_LIMIT, limit)
     root = F.lit(root).cast("string")
