@@ -11,7 +11,9 @@ The model is fitted on at most ``FIT_ROWS`` labelled texts, gathered on the
 driver as hashed n-grams (some tens of megabytes). It is a vector of fixed size,
 so scoring any number of texts is one pass without a shuffle.
 
-NULL and empty texts have no n-grams and get the score of the offset alone.
+NULL and empty texts have no n-grams and get the score of the offset alone. An
+empty table gives an empty result; documents without labels of both kinds are an
+error.
 """
 
 from __future__ import annotations
@@ -146,7 +148,9 @@ def quality_score(model: Model, text: Column) -> Column:
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model:
-    """Fit on the labelled documents outside the held-out fold."""
+    """Fit on the labelled documents outside the held-out fold; an empty table has nothing to fit on or to score."""
+    if docs.isEmpty():
+        return Model(np.zeros(FEATURES, np.float32), 0.0, 1.0, 0.0)
     usable = labels.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
     return fit(training_sample(docs, usable, "quality", rows))
 

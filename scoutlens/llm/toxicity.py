@@ -15,7 +15,8 @@ turned into the probability that the text is toxic.
 
 The model is fitted on at most ``FIT_ROWS`` labelled texts and is a vector of
 fixed size; scoring is one pass without a shuffle. NULL and empty texts have no
-tokens and get the score of a text without any segment.
+tokens and get the score of a text without any segment. An empty table gives an
+empty result; documents without labels of both kinds are an error.
 """
 
 from __future__ import annotations
@@ -190,12 +191,18 @@ def toxicity(model: Model, text: Column) -> Column:
     return score(text.cast("string"))
 
 
+def fit_on_labels(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Model:
+    """Fit on the labelled documents outside the held-out fold; an empty table has nothing to fit on or to score."""
+    if docs.isEmpty():
+        return Model(np.zeros(TOKENS), 1.0, 1.0, 1.0, 0.0)
+    usable = labels.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
+    return fit(training_sample(docs, usable, "toxic", rows))
+
+
 def score_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; ``held_out`` marks those whose labels the model never saw."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    usable = labels.where(fold_of(F.col("doc_id"), FOLDS) != HELD_OUT_FOLD)
-    model = fit(training_sample(docs, usable, "toxic", FIT_ROWS))
+    model = fit_on_labels(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     scored = docs.select("doc_id", toxicity(model, F.col("text")).alias("found"))
     return scored.select(
         "doc_id",

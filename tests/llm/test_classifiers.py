@@ -55,6 +55,13 @@ def test_toxicity(spark):
     assert len(scores) == len(ODD) and all(0 <= s < 0.3 for s in scores)
 
 
+@pytest.mark.parametrize("job", [quality_classifier.score_corpus, toxicity.score_corpus])
+def test_empty_tables(spark, tmp_path, job):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_segments_match_brute_force():
     """A maximal segment: every proper part of it scores less, and no longer segment has that property."""
     rng = np.random.default_rng(6)

@@ -45,3 +45,9 @@ def test_copies_leave_no_empty_documents(spark):
     for stage in (corpus_pipeline.cut_repeated_lines, corpus_pipeline.drop_near_duplicates):
         docs = stage(spark, docs, "")
     assert [tuple(r) for r in docs.collect()] == [(1, text)]
+
+
+def test_no_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
