@@ -1,17 +1,23 @@
 """Remove runs of two or more lines that repeat across a corpus.
 
-Each line and the next one are a pair. A pair is a repeat if the same two lines
-stood before: in a document with a smaller id, or earlier in the same one
-without overlap. Lines of repeated pairs are removed, so a repeated passage goes
-from its first line to its last wherever it stands and whatever surrounds it.
-The first place of each line stays. Hashes only find the candidates; the bytes
-of each are compared with those of the pair's first place.
-
-Blank lines are in no pair; they go or stay with the line before them.
-
-Everything is DataFrame expressions. Pairs travel as hashes first, and with
-their text only if their hash repeats. First places are minima, gathered on the
-map side, so a pair that a third of all documents share is one row per task
+1. A text's lines are cut into chunks where a rolling hash over the last three
+   line hashes divides by four. The cuts depend on these lines alone, so a
+   passage is cut alike wherever it stands, and a line added above it shifts
+   nothing. Chunks that stood before go as a whole.
+2. What is left of a repeated passage are its edges, where chunks reach into
+   other text, and runs too short to fill a chunk. There each line and the next
+   one are a pair, and pairs that stood before go.
+
+A passage thus goes from its first line to its last whatever surrounds it. "Stood
+before" means in a document with a smaller id, or earlier in the same one without
+overlap. The first place of each line stays. Hashes only find the candidates; the
+bytes of each are compared with those of its first place.
+
+Blank lines are in no chunk or pair; they go or stay with the line before them.
+
+Everything is DataFrame expressions. Chunks and pairs travel as hashes first, and
+with their text only if their hash repeats. First places are minima, gathered on
+the map side, so a passage that a third of all documents share is one row per task
 there; in the joins adaptive execution splits its rows.
 
 NULL texts and documents with a NULL id stay as they are. Rows that share an id
@@ -21,7 +27,7 @@ row stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -33,14 +39,30 @@ def _split(docs: DataFrame) -> DataFrame:
 
 
 def _places(docs: DataFrame) -> DataFrame:
-    """Where each pair of lines stands, and its hash."""
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
-    hashes = """transform(slice(_full, 1, greatest(size(_full) - 1, 0)),
-        (i, k) -> xxhash64(_lines[i], _lines[_full[k + 1]]))"""
+    """Where each chunk of three lines or more and each pair of lines stands, and its hash.
+
+    ``chunk`` is the first line of the chunk that a pair lies in; a pair across two
+    chunks has a negative number of its own.
+    """
+    texts = docs.where("doc_id is not null and text is not null").select(
+        "doc_id",
+        F.xxhash64("text").alias("version"),
+        F.expr(r"transform(filter(split(text, '\n', -1), line -> line rlike '\\S'), line -> xxhash64(line))").alias("lines"),
+    )
+    ends = """filter(sequence(1, size(lines)), i -> i = size(lines)
+        or (i >= 3 and xxhash64(slice(lines, greatest(i - 2, 1), 3)) % 4 = 0))"""
+    chunks = "transform(ends, (end, k) -> struct(coalesce(get(ends, k - 1), 0) as start, end))"
+    runs = """flatten(transform(chunks, c -> concat(
+        if(c.end - c.start > 2, array(struct(c.start as start, c.end - c.start as length, c.start as chunk)), array()),
+        transform(sequence(c.start, c.end - 1), i -> struct(i as start, 2 as length, if(i + 2 <= c.end, c.start, -1 - i) as chunk)))))"""
+    hashed = f"""transform(filter({runs}, r -> r.start + r.length <= size(lines)),
+        r -> struct(r.start, r.length, r.chunk, xxhash64(slice(lines, r.start + 1, r.length)) as hash))"""
     return (
-        _split(texts.where("doc_id is not null and text is not null"))
-        .select("doc_id", "version", F.posexplode(F.expr(hashes)).alias("pair", "hash"))
-        .select(F.struct("doc_id", "version", "pair").alias("place"), "hash")
+        texts.where("size(lines) > 1")
+        .withColumn("ends", F.expr(ends))
+        .withColumn("chunks", F.expr(chunks))
+        .select("doc_id", "version", F.explode(F.expr(hashed)).alias("run"))
+        .select(F.struct("doc_id", "version", "run.start", "run.length").alias("place"), "run.chunk", "run.hash")
     )
 
 
@@ -56,12 +78,17 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with a column ``_cut``: the text without repeated lines, its lines, and how many were removed."""
     places = _places(docs)
     first = places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times")).where("times > 1")
-    overlaps = "place.doc_id = first.doc_id and place.version = first.version and place.pair = first.pair + 1"
-    marks = places.join(first, "hash").where(f"not ({overlaps})").select(
-        "place", F.struct(F.col("place.pair").alias("pair"), "hash", F.expr("place = first").alias("is_first")).alias("mark")
+    overlaps = """place.doc_id = first.doc_id and place.version = first.version
+        and place.start > first.start and place.start < first.start + first.length"""
+    repeated = places.join(first, "hash").where(f"not ({overlaps})").withColumn("is_first", F.expr("place = first"))
+    own_chunk = Window.partitionBy("place.doc_id", "place.version", "chunk")
+    left = repeated.withColumn("gone", F.max(F.expr("place.length > 2 and not is_first")).over(own_chunk))
+    marks = left.where("place.length > 2 or not gone").select(
+        "place", F.struct("place.start", "place.length", "hash", "is_first").alias("mark")
     )
-    with_body = """transform(_marks, m -> struct(struct(doc_id, _version as version) as place, m.pair, m.hash, m.is_first,
-        concat(_lines[_full[m.pair]], '\n', _lines[_full[m.pair + 1]]) as body))"""
+    with_body = """transform(_marks, m -> struct(
+        struct(doc_id, _version as version, m.start, m.length) as place, m.hash, m.is_first,
+        array_join(transform(slice(_full, m.start + 1, m.length), i -> _lines[i]), '\n') as body))"""
     bodies = (
         _split(_with(docs, marks))
         .select(F.explode_outer(F.expr(with_body)).alias("mark"))
@@ -70,12 +97,13 @@ def mark_repeats(docs: DataFrame) -> DataFrame:
     )
     originals = bodies.where("is_first").select("hash", F.col("body").alias("first_body")).dropDuplicates(["hash"])
     removed = bodies.where("not is_first").join(originals, "hash").where("body = first_body")
-    joined = _with(docs, removed.select("place", F.col("pair").alias("mark"))).withColumnRenamed("_marks", "_removed")
+    joined = _with(docs, removed.select("place", F.struct("place.start", "place.length").alias("mark"))).withColumnRenamed("_marks", "_removed")
     kept = _split(joined).withColumn(
         "_kept",
         F.expr(
             """if(_removed is null, _lines, flatten(transform(
-                array_except(sequence(0, size(_full) - 1), concat(_removed, transform(_removed, k -> k + 1))),
+                array_except(sequence(0, size(_full) - 1),
+                    flatten(transform(_removed, r -> sequence(r.start, r.start + r.length - 1)))),
                 k -> slice(_lines, if(k = 0, 0, _full[k]) + 1,
                     coalesce(get(_full, k + 1), size(_lines)) - if(k = 0, 0, _full[k])))))"""
         ),

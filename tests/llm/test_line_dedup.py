@@ -1,5 +1,6 @@
 """Repeated runs of lines: made-up texts that share passages of several lines."""
 
+import random
 from collections import Counter
 
 from scoutlens.llm import line_dedup
@@ -57,3 +58,38 @@ def test_short_runs_between_other_lines(spark):
 def test_equal_lines_in_a_row(spark):
     rows = [(1, "same\nsame\nsame", "a", 1), (2, "\n".join(["other"] * 6), "b", 2)]
     assert kept_lines(spark, rows) == {1: "same\nsame\nsame", 2: "other\nother"}
+
+
+def by_hand(rows):
+    """Goes through all lines in order and cuts each pair that stood before without overlap."""
+    seen, kept = {}, {}
+    for doc_id, text in sorted(rows):
+        lines, cut = text.split("\n"), set()
+        for k, pair in enumerate(zip(lines[:-1], lines[1:], strict=True)):
+            first = seen.setdefault(pair, (doc_id, k))
+            if first[0] != doc_id or k > first[1] + 1:
+                cut |= {k, k + 1}
+        kept[doc_id] = "\n".join(line for k, line in enumerate(lines) if k not in cut)
+    return kept
+
+
+def test_same_as_a_search_by_hand(spark):
+    """Made-up texts of passages that overlap, stand side by side, repeat and are cut short."""
+    draw = random.Random(7)
+    rows = []
+    for doc_id in range(150):
+        lines = []
+        for part in range(draw.randint(1, 5)):
+            start = draw.randrange(len(LONG) - 1)
+            lines += LONG[start : start + draw.randint(1, 25)] if draw.random() < 0.4 else [f"own {doc_id} {part} {n}" for n in range(3)]
+        rows.append((doc_id, "\n".join(lines)))
+    rows.append((150, "\n".join(f"very long text, line {n % 9000}" for n in range(20_000))))
+    assert kept_lines(spark, [(i, text, "a", 1) for i, text in rows]) == by_hand(rows)
+
+
+def test_whole_chunks_go_first(spark):
+    """A repeated passage is found as chunks, which stand at the same lines whatever comes before."""
+    rows = [(1, "\n".join(LONG)), (2, "\n".join(["above", "it", *LONG]))]
+    chunks = line_dedup._places(spark.createDataFrame(rows, "doc_id long, text string")).where("place.length > 2").collect()
+    one, two = ({r.hash for r in chunks if r.place.doc_id == doc_id} for doc_id in (1, 2))
+    assert len(one & two) >= len(one) - 2 > 1
