@@ -12,12 +12,15 @@ from scoutlens.plans import (
     history,
     incremental,
     ingest,
+    landed,
     modeling,
     profiling,
     quality,
     scouting,
+    styles,
     validation,
 )
+from scoutlens.streaming import incomplete
 from scoutlens.streaming import jobs as streaming
 
 _MODULES = [
@@ -59,8 +62,11 @@ _NAMES = {
         "compare_classifiers_cv", "explain_feature_importance",
     ],
     evaluation: [
-        "evaluate_own_model", "calibration_by_model", "tune_classifiers", "backtest_by_month", "explain_own_model", "attribute_selection_path",
+        "evaluate_own_model", "calibration_by_model", "decision_threshold_by_model", "tune_classifiers",
+        "backtest_by_month", "explain_own_model", "attribute_selection_path",
     ],
+    styles: ["player_styles"],
+    landed: ["score_landed_exports"],
     scouting: ["player_scouting_report", "scout_verdict_agreement"],
     activity: ["scouting_sessions", "distinct_players_by_period", "player_teams"],
     history: ["score_history", "point_in_time_features"],
@@ -71,6 +77,7 @@ _NAMES = {
         "stream_late_rating_alerts", "stream_latest_verdicts", "stream_ingest_exports",
         "stream_watermarked_window_counts",
     ],
+    incomplete: ["stream_incomplete_alerts"],
 }
 
 JOBS = {name: getattr(module, name) for module in _MODULES for name in _NAMES[module]}

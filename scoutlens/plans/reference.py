@@ -20,6 +20,7 @@ from scoutlens.plans import (
     scouting,
     validation,
 )
+from scoutlens.streaming import incomplete
 
 
 def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) -> dict[str, str]:
@@ -72,6 +73,7 @@ def reference_sql(outfield_ids: list[int], n_folds: int = validation.N_FOLDS) ->
         "point_in_time_features": history.point_in_time_sql(outfield_ids),
         "scouting_sessions": activity.SCOUTING_SESSIONS_SQL,
         "player_teams": activity.PLAYER_TEAMS_SQL,
+        "stream_incomplete_alerts": incomplete.INCOMPLETE_ALERTS_SQL,
         "ingest_rating_exports": ingest.INGEST_RATING_EXPORTS_SQL,
         "ingest_label_exports": ingest.INGEST_LABEL_EXPORTS_SQL,
         "quarantine_export_lines": ingest.QUARANTINE_EXPORT_LINES_SQL,

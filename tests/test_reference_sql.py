@@ -21,6 +21,7 @@ from scoutlens.plans import (
     validation,
 )
 from scoutlens.plans.reference import reference_sql
+from scoutlens.streaming import incomplete
 
 JOBS = {
     "clean_ratings": assessments.clean_ratings,
@@ -62,6 +63,7 @@ JOBS = {
     "point_in_time_features": history.point_in_time_features,
     "scouting_sessions": activity.scouting_sessions,
     "player_teams": activity.player_teams,
+    "stream_incomplete_alerts": incomplete.stream_incomplete_alerts,
     "ingest_rating_exports": ingest.ingest_rating_exports,
     "ingest_label_exports": ingest.ingest_label_exports,
     "quarantine_export_lines": ingest.quarantine_export_lines,
@@ -79,6 +81,7 @@ ODD_JOBS = [
     "orphan_verdicts", "late_ratings", "label_rate_by_evaluator", "competition_label_summary", "verdict_mix_by_month",
     "ingest_rating_exports", "ingest_label_exports", "quarantine_export_lines",
     "score_history", "point_in_time_features", "scouting_sessions", "player_teams",
+    "stream_incomplete_alerts",
 ]
 
 TABLES = ["ratings", "potential_labels", "matches", "export_lines", "positions", "attributes"]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from frames import assert_same_rows, collect_frame
 from scoutlens.plans import assessments, features, quality
-from scoutlens.streaming import jobs
+from scoutlens.streaming import incomplete, jobs
 
 
 def _landing(spark, small_dir):
@@ -116,3 +116,16 @@ def test_incremental_refresh_equals_full_rebuild(spark, small_dir):
         t.catalog.outfield,
     )
     assert_same_rows(collect_frame(again), refreshed)
+
+
+@pytest.mark.parametrize("batch", [None, 0, 1])
+def test_incomplete_alerts_do_not_depend_on_arrival(spark, small_dir, batch):
+    """Scores of one analysis land in several files; a stop in any batch loses and repeats nothing."""
+    land, work = _landing(spark, small_dir), tempfile.mkdtemp(prefix="scoutlens-stream-")
+    alerts = incomplete.run_incomplete_alerts(spark, land, work)
+    if batch is not None:
+        _forget_commit(work, batch)
+        alerts = incomplete.run_incomplete_alerts(spark, land, work)
+    expected = collect_frame(incomplete.stream_incomplete_alerts(spark, small_dir))
+    assert len(expected) > 0
+    assert_same_rows(collect_frame(alerts), expected)
