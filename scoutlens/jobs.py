@@ -25,7 +25,7 @@ from scoutlens.streaming import jobs as streaming
 
 _MODULES = [
     assessments, features, profiling, quality, analytics, ingest, validation, modeling,
-    evaluation, scouting, activity, history, consensus, incremental, streaming,
+    evaluation, styles, landed, scouting, activity, history, consensus, incremental, streaming, incomplete,
 ]
 
 _NAMES = {
