@@ -129,3 +129,12 @@ def test_incomplete_alerts_do_not_depend_on_arrival(spark, small_dir, batch):
     expected = collect_frame(incomplete.stream_incomplete_alerts(spark, small_dir))
     assert len(expected) > 0
     assert_same_rows(collect_frame(alerts), expected)
+
+
+def test_many_files_make_few_batches(spark, small_dir):
+    land, work = tempfile.mkdtemp(prefix="scoutlens-landing-"), tempfile.mkdtemp(prefix="scoutlens-stream-")
+    verdicts = spark.read.parquet(f"{small_dir}/potential_labels.parquet")
+    verdicts.repartition(30).write.parquet(f"{land}/potential_labels.parquet")
+    streamed = jobs.run_latest_verdicts(spark, land, work)
+    assert len([d for d in os.listdir(f"{work}/verdicts") if d.startswith("batch_id=")]) == jobs.BATCHES
+    assert_same_rows(collect_frame(streamed), collect_frame(assessments.latest_verdicts(spark, small_dir)))
