@@ -12,18 +12,18 @@ darts are thrown for a document, however long it is.
 2. Bands of coordinates are bucket keys. In each bucket every document is
    compared with one of them, the hub, by exact similarity; links build
    components. The hub is the document that shares most of its runs with others,
-   the least edited of a group of near copies, so thousands of them take one
+   the least edited of a group of near copies, so most of a group takes one
    comparison each.
-3. Where a bucket still holds several components, two of them, drawn anew each
-   turn, give a hub each, and the documents of the others are compared with
-   these. Turns go on until one finds no link. A document thus at most two comparisons a turn and bucket, however many copies it has.
+3. Where a bucket still holds several components, every document outside the
+   hub's is compared with those of all other components. No other pair can
+   change a class, so the classes are those of comparing all pairs.
 
-A class is what hangs together by such links. Two similar documents can end up in
-different classes only if neither was similar to any hub that the other one met.
+A class is what hangs together by such links.
 
 A pair is left out only if it can't be similar: two documents have at most those
 runs in common that each shares with any other, which rules out pairs that have
-been edited in different places, and texts that quote the same passage. A
+been edited in different places, and texts that quote the same passage. Counts of
+runs per cell, a fixed part of all hashes, bound the common ones more closely. A
 128-bit sketch rules out the rest.
 
 ``duplicate_classes`` returns one row per document id with its class, the
@@ -36,7 +36,6 @@ id are one document.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +54,9 @@ COORDINATES, BANDS = 128, 32
 SPARE = 3.0  # darts beyond those that fill all coordinates on average, as a logarithm
 #: Differing bits of two 128-bit sketches: 12.8 are expected at similarity 0.8, with a deviation of 3.4.
 SKETCH_BITS = 36
+CELLS = 128
+#: Documents outside the hub's component that one task compares with a bucket, on average.
+TASK_ROWS = 4096
 
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -144,12 +146,19 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's elements, and how many of them lie in each cell."""
     for batch in batches:
         for block in text_blocks(batch.column("text")):
             elements, begins = runs(read_words(block))
+            count = len(begins) - 1
             packed = [elements[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:], strict=True)]
-            ids = batch.column("doc_id").slice(block.first, len(packed))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary())], ["doc_id", "elements"])
+            place = np.repeat(np.arange(count), np.diff(begins)) * CELLS + (elements % np.uint64(CELLS)).astype(np.int64)
+            cells = pa.ListArray.from_arrays(
+                np.arange(0, count * CELLS + 1, CELLS, dtype=np.int32),
+                pa.array(np.bincount(place, minlength=count * CELLS).astype(np.int32)),
+            )
+            ids = batch.column("doc_id").slice(block.first, count)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(packed, pa.binary()), cells], ["doc_id", "elements", "cells"])
 
 
 def _shared_counts(sets: DataFrame) -> DataFrame:
@@ -216,46 +225,51 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     together = members.join(shared, "bucket").checkpoint()
 
     needed = together.select("doc_id").distinct()
-    sets = texts.join(needed, "doc_id").mapInArrow(_sets, "doc_id long, elements binary").checkpoint()
+    sets = texts.join(needed, "doc_id").mapInArrow(_sets, "doc_id long, elements binary, cells array<int>").checkpoint()
+    elements = sets.select("doc_id", "elements")
     known = single.join(_shared_counts(sets), "doc_id", "left").withColumn("common", F.expr("size - coalesce(lone, 0)"))
-    known = known.join(needed, "doc_id", "left_semi").checkpoint()
-    one = F.struct((F.col("common") / F.col("size")).alias("share"), "doc_id", "size", "common", "sketch_a", "sketch_b")
-    placed = together.join(known.select("doc_id", one.alias("one")), "doc_id").select("bucket", "one").checkpoint()
+    known = known.join(sets.select("doc_id", "cells"), "doc_id").select(
+        "doc_id", F.struct("doc_id", "size", "common", "sketch_a", "sketch_b", "cells").alias("one")
+    )
+    known = known.checkpoint()
+    share = (F.col("one.common") / F.col("one.size")).alias("share")
 
     def could_match(a: str, b: str) -> str:
         differ = f"bit_count({a}.sketch_a ^ {b}.sketch_a) + bit_count({a}.sketch_b ^ {b}.sketch_b)"
-        common = f"least({a}.common, {b}.common)"
-        return (
-            f"{a}.doc_id != {b}.doc_id and {differ} <= {SKETCH_BITS} "
-            f"and {common} >= {similarity} * ({a}.size + {b}.size - {common}) - 1e-6"
-        )
+        in_cells = f"aggregate(zip_with({a}.cells, {b}.cells, (x, y) -> least(x, y)), 0, (total, x) -> total + x)"
+        enough = [f"{c} >= {similarity} * ({a}.size + {b}.size - {c}) - 1e-6" for c in (f"least({a}.common, {b}.common)", in_cells)]
+        return f"{differ} <= {SKETCH_BITS} and {' and '.join(enough)}"
 
     def similar(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.distinct()
-        left = pairs.join(sets.toDF("a", "left"), "a")
-        both = left.join(sets.toDF("b", "right"), "b")
+        both = pairs.join(elements.toDF("a", "left"), "a").join(elements.toDF("b", "right"), "b")
         return both.where(_jaccard("left", "right") >= similarity).select("a", "b")
 
-    hubs = placed.groupBy("bucket").agg(F.max("one").alias("hub"))
-    starred = placed.join(hubs, "bucket").where(could_match("one", "hub"))
-    links = similar(starred.select(F.col("one.doc_id").alias("a"), F.col("hub.doc_id").alias("b"))).checkpoint()
+    shares = together.join(known.select("doc_id", share), "doc_id")
+    hubs = shares.groupBy("bucket").agg(F.max(F.struct("share", "doc_id")).alias("hub")).select("bucket", "hub.doc_id").toDF("bucket", "b")
+    starred = together.join(hubs, "bucket").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    starred = starred.join(known.toDF("a", "one"), "a").join(known.toDF("b", "hub"), "b").where(could_match("one", "hub"))
+    links = similar(starred.select("a", "b")).checkpoint()
     rooted = components(links)
-    for turn in count(1):
-        grouped = placed.join(rooted, F.col("one.doc_id") == F.col("node"), "left").select(
-            "bucket", "one", F.coalesce("root", "one.doc_id").alias("root")
-        )
-        draw = F.xxhash64("root", F.lit(turn))
-        drawn = [F.max(F.struct(x.alias("draw"), "one", "root")).alias(n) for n, x in (("high", draw), ("low", F.bitwise_not(draw)))]
-        mixed = grouped.groupBy("bucket").agg(*drawn).where("high.root != low.root")
-        hubs = mixed.select("bucket", F.explode(F.array("high", "low")).alias("drawn"))
-        hubs = hubs.select("bucket", F.col("drawn.one").alias("hub"), F.col("drawn.root").alias("hub_root"))
-        met = grouped.join(hubs, "bucket").where(f"root != hub_root and {could_match('one', 'hub')}")
-        ids = (F.col("one.doc_id"), F.col("hub.doc_id"))
-        more = similar(met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b"))).checkpoint()
-        if more.isEmpty():
-            break
-        links = links.union(more)
-        rooted = components(links)
+
+    roots = known.join(rooted, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", share, F.coalesce("root", "doc_id").alias("root")
+    )
+    grouped = together.join(roots, "doc_id")
+    mixed = grouped.groupBy("bucket").agg(
+        F.max(F.struct("share", "doc_id", "root")).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
+    )
+    mixed = mixed.where("low != high").select("bucket", F.col("hub.root").alias("main"), F.expr(f"cast(n div {TASK_ROWS} as int)").alias("last"))
+    open_ = grouped.join(mixed, "bucket").join(known, "doc_id").select("bucket", "one", "root", "main", "last").checkpoint()
+    outside = open_.where("root != main").select(
+        "bucket", F.expr("cast(pmod(xxhash64(one.doc_id), last + 1) as int)").alias("part"), "one", "root", "main"
+    )
+    others = open_.select("bucket", F.explode(F.expr("sequence(0, last)")).alias("part"), F.col("one").alias("other"), F.col("root").alias("other_root"))
+    met = outside.join(others, ["bucket", "part"]).where(
+        f"root != other_root and (other_root = main or one.doc_id < other.doc_id) and {could_match('one', 'other')}"
+    )
+    more = similar(met.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()).checkpoint()
+    if not more.isEmpty():
+        rooted = components(links.union(more))
 
     held = described.select("doc_id", "content").join(copies.toDF("content", "first"), "content")
     held = held.join(rooted, F.col("first") == F.col("node"), "left")
