@@ -90,19 +90,18 @@ def test_many_copies_edited_apart(spark):
 
 def test_no_link_is_lost_beside_copies_that_share_more(spark):
     """Made-up texts: two are alike, and in each of their buckets others, unlike both, share more of their runs."""
-    rng = random.Random(6)
     original = [f"v{k}" for k in range(220)]
     rows = []
-    for i in range(2, 242, 2):
-        text, start = list(original), rng.randrange(165)
-        text[start : start + 55] = [f"own{i}-{k}" for k in range(55)]
-        rows += [(i, " ".join(text)), (i + 1, " ".join([*text, f"end{i}"]))]
-    for i, places in enumerate([(50, 130), (90, 170)]):
+    for i in range(120):
+        text, start = list(original), i % 6 * 30
+        text[start : start + 55] = [f"passage{i // 6}-{k}" for k in range(min(55, 220 - start))]
+        rows.append((i, " ".join(text)))
+    for i, places in [(2106, (50, 130)), (8288, (90, 170))]:
         text = list(original)
         for k in places:
             text[k] = f"own{i}"
         rows.append((i, " ".join(text)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     expected = brute_force(rows)
-    assert expected[1] == 0
+    assert expected[8288] == 2106
     assert {r.doc_id: r.class_id for r in near_dedup.duplicate_classes(docs).collect()} == expected
