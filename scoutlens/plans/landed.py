@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scoutlens.ml.linear import ALL, fit_logistic, predict_logistic
 from scoutlens.operators.scaling import ScalerModel, fit_scaler
-from scoutlens.plans.features import attribute_columns, outfield_pivot
+from scoutlens.plans.features import attribute_columns, outfield_pivot, stored
 from scoutlens.plans.ingest import ingest_rating_exports
 from scoutlens.plans.validation import model_input
 from scoutlens.session import scratch_path
@@ -25,8 +25,9 @@ def save_verdict_model(spark: SparkSession, data_dir: str, path: str) -> None:
     """
     t = Tables(spark, data_dir)
     columns = attribute_columns(t.catalog.outfield)
-    weights = fit_logistic(model_input(spark, data_dir), [ALL])[ALL]
-    scaler = fit_scaler(outfield_pivot(t), columns)
+    profiles = stored(outfield_pivot(t))
+    weights = fit_logistic(model_input(spark, data_dir, profiles=profiles), [ALL])[ALL]
+    scaler = fit_scaler(profiles, columns)
     terms = ["intercept", "position_id", *columns]
     rows = [(i, n, float(w), scaler.means.get(n), scaler.scales.get(n)) for i, (n, w) in enumerate(zip(terms, weights, strict=True))]
     spark.createDataFrame(rows, MODEL).coalesce(1).write.parquet(path)
