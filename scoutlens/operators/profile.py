@@ -1,11 +1,14 @@
 """Column profiles of a DataFrame: types, missing and distinct counts, samples.
 
-Each statistic is one aggregate over all columns at once (partial aggregation
-on the map side), then turned so that each input column is one output row.
+Missing values are one aggregate over all columns at once (partial aggregation
+on the map side), distinct values one per column. Each input column is one
+output row.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,24 +56,24 @@ def missing_sums(df: DataFrame) -> list[Column]:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """column_name, n_distinct: exact distinct values other than NULL and NaN."""
+    """column_name, n_distinct: exact distinct values other than NULL and NaN.
+
+    Each column is read and counted on its own, so a task holds values of one
+    column only and no row is repeated per column.
+    """
     fields = df.schema.fields
 
     def present(f: T.StructField) -> Column:
         c = F.col(f.name)
         return F.when(~F.isnan(c), c) if _is_double(f.dataType) else c
 
-    wide = df.agg(*[F.count_distinct(present(f)).alias(f"c{i}") for i, f in enumerate(fields)])
-    return wide.select(
-        _stack(
-            [
-                F.struct(
-                    F.lit(f.name).alias("column_name"), F.col(f"c{i}").cast("bigint").alias("n_distinct")
-                )
-                for i, f in enumerate(fields)
-            ]
-        ).alias("s")
-    ).select("s.*")
+    counts = [
+        df.select(present(f).alias("value")).distinct().agg(F.count("value").alias("n_distinct")).select(
+            F.lit(f.name).alias("column_name"), "n_distinct"
+        )
+        for f in fields
+    ]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def first_values(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
@@ -106,11 +109,11 @@ def first_values(df: DataFrame, order: list[Column], n: int = 5) -> DataFrame:
     )
 
 
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Rows per non-NULL value of ``column``, largest first."""
+def value_counts(df: DataFrame, column: str, repeats: Column | None = None) -> DataFrame:
+    """Rows per non-NULL value of ``column``, largest first; a row stands for ``repeats`` rows, by default one."""
     return (
         df.where(F.col(column).isNotNull())
         .groupBy(column)
-        .agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+        .agg(F.sum(F.lit(1) if repeats is None else repeats).cast("bigint").alias("n_rows"))
         .orderBy(F.col("n_rows").desc(), F.col(column))
     )
