@@ -103,15 +103,30 @@ def profile_assessments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _joined_counts(scores: DataFrame, verdicts: DataFrame, column: str) -> DataFrame:
+    """``column`` and ``repeats``: how many rows of the raw join carry its value, in parts.
+
+    Both sides are counted per assessment key and value before they are joined.
+    """
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(*ASSESSMENT_KEY, *({column} & set(df.columns))).agg(F.count("*").alias(name))
+
+    s, v = counted(scores, "scores").alias("s"), counted(verdicts, "verdicts").alias("v")
+    repeats = F.col("scores") * F.coalesce("verdicts", F.lit(1))
+    return s.join(v, null_safe_on(s, v, ASSESSMENT_KEY), "left").select(column, repeats.alias("repeats"))
+
+
 def position_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the raw join per position, largest first."""
-    return P.value_counts(joined_assessments(spark, data_dir), "position_id")
+    t = Tables(spark, data_dir)
+    return P.value_counts(_joined_counts(t.ratings, t.verdicts, "position_id"), "position_id", F.col("repeats"))
 
 
 def label_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the outfield raw join per verdict text as stored, largest first."""
-    outfield = joined_assessments(spark, data_dir).where(not_equal_keep_null("position_id", 1))
-    return P.value_counts(outfield, "potential_label")
+    t = Tables(spark, data_dir)
+    outfield = t.ratings.where(not_equal_keep_null("position_id", 1))
+    return P.value_counts(_joined_counts(outfield, t.verdicts, "potential_label"), "potential_label", F.col("repeats"))
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str, rsd: float = 0.015) -> DataFrame:
