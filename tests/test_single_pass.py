@@ -1,6 +1,7 @@
 """Large jobs read and send each score as few times as they can, with the same results."""
 
 import random
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoutlens.operators import profile
 from scoutlens.plans import consensus, features, modeling, profiling, validation
-from scoutlens.sources.tables import Tables
+from scoutlens.sources.tables import RATINGS_SCHEMA, Tables
 
 
 def test_offsets_equal_least_squares_and_whole_forms_are_folded(spark):
@@ -59,6 +60,18 @@ def test_distinct_values_are_counted_column_by_column(spark):
     assert "Expand" not in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_only_first_scores_are_joined(spark):
+    keys = "task_response_id long, match_id long, evaluator_id long, player_id long"
+    at = datetime(2026, 1, 1)
+    # Four scores come first, four more sort alike at the fifth place, the rest can't be among the first five.
+    places = [(1, None), (1, 1.0), (2, 1.0), (2, 12.0), *[(3, 1.0)] * 4, *[(k, 1.0) for k in range(4, 40)]]
+    rows = [(i, 1, 1, 1, 7, analysis, 1, value, at) for i, (analysis, value) in enumerate(places)]
+    scores = spark.createDataFrame(rows, RATINGS_SCHEMA)
+    verdicts = spark.createDataFrame([(0, 1, 1, 1, "average", at)] * 2, f"{keys}, potential_label string, labeled_at timestamp")
+    found = profiling.first_joined(scores, verdicts).collect()
+    assert sorted(r.task_response_id for r in found) == [0, 0, 1, 2, 3, 4, 5, 6, 7]
+
+
 def test_joined_rows_are_counted_before_the_join(spark):
     keys = "task_response_id long, match_id long, evaluator_id long, player_id long"
     scores = spark.createDataFrame([(1, 1, 1, None, 7)] * 3 + [(2, 1, 1, 5, 7)], f"{keys}, position_id long")
