@@ -2,6 +2,7 @@
 
 import dataclasses
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -138,3 +139,32 @@ def test_estimator_of_the_caller(planted):
     preds = cross_val_predict(planted, LogisticRegression(regParam=0.01))
     assert preds.count() == planted.count()
     assert _auc(preds, planted) > 0.8
+
+
+@pytest.mark.parametrize(
+    "growth", [trees.Growth(), trees.Growth(features_per_split=3, min_leaf_rows=4), trees.Growth("newton", min_leaf_hessian=0.5, l2=1.0)]
+)
+def test_split_search_over_filled_bins(growth):
+    """The same splits as from all bins, though most nodes fill few of them."""
+    rng = np.random.default_rng(2)
+    data = trees.Binned(np.round(rng.normal(size=(500, 6)), 2))
+    rows = np.sort(rng.choice(500, 400, replace=False))
+    node = np.append(np.arange(60), rng.integers(0, 60, 340))
+    y = rng.random(500)
+    sums = np.stack([y > 0.6 if growth.measure == "gini" else 0.4 - y, np.ones(500), np.ones(500)]).astype(float)
+    some, every = (f(rows, node, 60, sums, growth, np.random.default_rng(3)) for f in (data.best_splits, data._search))
+    splits = np.isfinite(every.gain)
+    assert splits.any() and np.array_equal(some.gain, every.gain) and np.array_equal(some.total, every.total)
+    for a, b in ((some.feature, every.feature), (some.bin, every.bin), (some.left, every.left)):
+        assert np.array_equal(a[..., splits], b[..., splits])
+
+
+def test_deep_trees_take_little_memory():
+    """Tables of sums follow the rows in a node, not the values that a feature has."""
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(3000, 10)), rng.integers(0, 2, 3000).astype(float)
+    tracemalloc.start()
+    trees.DecisionTree().fit(x, y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
