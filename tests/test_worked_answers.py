@@ -128,3 +128,13 @@ def test_search_keeps_the_laws_of_its_models(spark, small_dir):
     assert sorted(r.rank for r in tuned.values()) == [1, 2]
     best = next(m for m, r in tuned.items() if r.rank == 1)
     assert [r.model for r in spark.read.parquet(f"{out}/model").collect()] == [best]
+
+
+def test_search_looks_for_neighbours_once(spark, small_dir, monkeypatch):
+    searches, search = [], evaluation.nearest_neighbours
+    monkeypatch.setattr(evaluation, "nearest_neighbours", lambda data, vector, k, **how: searches.append(k) or search(data, vector, k, **how))
+    data = validation.model_input(spark, small_dir)
+    found = evaluation._predicted(data, "knn", (3.0, 7.0))
+    assert searches == [7]
+    for k, predictions in found.items():
+        assert rows(predictions, "row_id") == rows(evaluation.knn_out_of_fold(data, int(k)), "row_id")
