@@ -31,6 +31,9 @@ smallest id in it. With the defaults a pair at similarity 0.8 shares a bucket
 with probability 1 - 5e-8. Shorter texts than five words are one run; documents
 without words, and NULL ids, are in no class but their own. Rows that share an
 id are one document.
+
+Both sides of every join grow with the documents, so all are sort-merge joins:
+a broadcast would gather millions of ids on the driver first.
 """
 
 from __future__ import annotations
@@ -219,16 +222,16 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     )
     described = described.checkpoint()
     copies = described.groupBy("content").agg(F.min("doc_id").alias("doc_id"))
-    single = described.join(copies, ["content", "doc_id"], "left_semi").dropDuplicates(["content"])
+    single = described.join(copies.hint("merge"), ["content", "doc_id"], "left_semi").dropDuplicates(["content"])
     members = single.select("doc_id", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    together = members.join(shared, "bucket").checkpoint()
+    together = members.join(shared.hint("merge"), "bucket").checkpoint()
 
     needed = together.select("doc_id").distinct()
-    sets = texts.join(needed, "doc_id").mapInArrow(_sets, "doc_id long, elements binary, cells array<int>").checkpoint()
+    sets = texts.join(needed.hint("merge"), "doc_id").mapInArrow(_sets, "doc_id long, elements binary, cells array<int>").checkpoint()
     elements = sets.select("doc_id", "elements")
-    known = single.join(_shared_counts(sets), "doc_id", "left").withColumn("common", F.expr("size - coalesce(lone, 0)"))
-    known = known.join(sets.select("doc_id", "cells"), "doc_id").select(
+    known = single.join(_shared_counts(sets).hint("merge"), "doc_id", "left").withColumn("common", F.expr("size - coalesce(lone, 0)"))
+    known = known.join(sets.select("doc_id", "cells").hint("merge"), "doc_id").select(
         "doc_id", F.struct("doc_id", "size", "common", "sketch_a", "sketch_b", "cells").alias("one")
     )
     known = known.checkpoint()
@@ -241,40 +244,41 @@ def duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         return f"{differ} <= {SKETCH_BITS} and {' and '.join(enough)}"
 
     def similar(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(elements.toDF("a", "left"), "a").join(elements.toDF("b", "right"), "b")
+        both = pairs.join(elements.toDF("a", "left").hint("merge"), "a").join(elements.toDF("b", "right").hint("merge"), "b")
         return both.where(_jaccard("left", "right") >= similarity).select("a", "b")
 
-    shares = together.join(known.select("doc_id", share), "doc_id")
+    shares = together.join(known.select("doc_id", share).hint("merge"), "doc_id")
     hubs = shares.groupBy("bucket").agg(F.max(F.struct("share", "doc_id")).alias("hub")).select("bucket", "hub.doc_id").toDF("bucket", "b")
-    starred = together.join(hubs, "bucket").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
-    starred = starred.join(known.toDF("a", "one"), "a").join(known.toDF("b", "hub"), "b").where(could_match("one", "hub"))
+    starred = together.join(hubs.hint("merge"), "bucket").where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct()
+    starred = starred.join(known.toDF("a", "one").hint("merge"), "a").join(known.toDF("b", "hub").hint("merge"), "b")
+    starred = starred.where(could_match("one", "hub"))
     links = similar(starred.select("a", "b")).checkpoint()
     rooted = components(links)
 
-    roots = known.join(rooted, F.col("doc_id") == F.col("node"), "left").select(
+    roots = known.join(rooted.hint("merge"), F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", share, F.coalesce("root", "doc_id").alias("root")
     )
-    grouped = together.join(roots, "doc_id")
+    grouped = together.join(roots.hint("merge"), "doc_id")
     mixed = grouped.groupBy("bucket").agg(
         F.max(F.struct("share", "doc_id", "root")).alias("hub"), F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n")
     )
     mixed = mixed.where("low != high").select("bucket", F.col("hub.root").alias("main"), F.expr(f"cast(n div {TASK_ROWS} as int)").alias("last"))
-    open_ = grouped.join(mixed, "bucket").join(known, "doc_id").select("bucket", "one", "root", "main", "last").checkpoint()
+    open_ = grouped.join(mixed.hint("merge"), "bucket").join(known.hint("merge"), "doc_id").select("bucket", "one", "root", "main", "last").checkpoint()
     outside = open_.where("root != main").select(
         "bucket", F.expr("cast(pmod(xxhash64(one.doc_id), last + 1) as int)").alias("part"), "one", "root", "main"
     )
     others = open_.select("bucket", F.explode(F.expr("sequence(0, last)")).alias("part"), F.col("one").alias("other"), F.col("root").alias("other_root"))
-    met = outside.join(others, ["bucket", "part"]).where(
+    met = outside.join(others.hint("merge"), ["bucket", "part"]).where(
         f"root != other_root and (other_root = main or one.doc_id < other.doc_id) and {could_match('one', 'other')}"
     )
     more = similar(met.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()).checkpoint()
     if not more.isEmpty():
         rooted = components(links.union(more))
 
-    held = described.select("doc_id", "content").join(copies.toDF("content", "first"), "content")
-    held = held.join(rooted, F.col("first") == F.col("node"), "left")
+    held = described.select("doc_id", "content").join(copies.toDF("content", "first").hint("merge"), "content")
+    held = held.join(rooted.hint("merge"), F.col("first") == F.col("node"), "left")
     classes = held.groupBy("doc_id").agg(F.min(F.coalesce("root", "first")).alias("class_id"))
-    wordless = texts.select("doc_id").distinct().join(classes, "doc_id", "left")
+    wordless = texts.select("doc_id").distinct().join(classes.hint("merge"), "doc_id", "left")
     return wordless.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
