@@ -290,4 +290,4 @@ def classes_of_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` without those whose class has a document with a smaller id; all columns stay."""
     others = duplicate_classes(docs).where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(others.hint("merge"), "doc_id", "left_anti").select(docs.columns)

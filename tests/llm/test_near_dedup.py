@@ -110,8 +110,8 @@ def test_no_link_is_lost_beside_copies_that_share_more(spark):
 def test_joins_do_not_pass_through_the_driver(spark, capsys):
     """Small tables would be broadcast if joins were left to the planner."""
     docs = spark.createDataFrame(made_up(60), "doc_id long, text string")
-    result = near_dedup.duplicate_classes(docs)
-    assert result.collect()
-    result.explain()
-    plan = capsys.readouterr().out
-    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    for result in (near_dedup.duplicate_classes(docs), near_dedup.keep_one_of_each(docs)):
+        assert result.collect()
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
