@@ -146,10 +146,9 @@ def run_validate_ratings(spark: SparkSession, data_dir: str, work: str) -> DataF
     ratings = table_stream(spark, data_dir, "ratings")
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        flagged = flag_ratings(df, catalog).persist()
+        flagged = flag_ratings(df, catalog)  # cheaper to read and flag twice than to keep in between
         write_batch(flagged.where(F.col("reason").isNotNull()), f"{work}/quarantine", batch_id)
         write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), f"{work}/clean", batch_id)
-        flagged.unpersist()
 
     run_available(ratings, f"{work}/checkpoint", on_batch)
     schema = StructType(SCHEMAS["ratings"].fields[:]).add("reason", "string")

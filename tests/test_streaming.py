@@ -88,6 +88,19 @@ def test_other_streams_equal_their_batch_jobs(spark, small_dir):
     assert windows.where("window_end != window_start + interval 1 hour or n_rows < 1").count() == 0
 
 
+def test_validated_scores_are_written_without_a_copy_in_memory(spark, small_dir, monkeypatch):
+    def refuse(self, *args):
+        raise AssertionError("a batch was cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", refuse)
+    work = tempfile.mkdtemp(prefix="scoutlens-stream-")
+    flagged = jobs.run_validate_ratings(spark, small_dir, work)
+    valid = spark.read.parquet(f"{work}/clean").drop("batch_id")
+    both = valid.unionByName(flagged.drop("reason"))
+    assert flagged.count() > 0
+    assert_same_rows(collect_frame(both), collect_frame(spark.read.parquet(f"{small_dir}/ratings.parquet")))
+
+
 def test_verdict_stream_restart_changes_nothing(spark, small_dir):
     land = _landing(spark, small_dir)
     work = tempfile.mkdtemp(prefix="scoutlens-stream-")
