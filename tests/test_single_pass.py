@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scoutlens.operators import profile
-from scoutlens.plans import consensus, features, modeling, profiling, validation
+from scoutlens.plans import consensus, features, modeling, profiling, scouting, validation
 from scoutlens.sources.tables import RATINGS_SCHEMA, Tables
 
 
@@ -80,3 +80,9 @@ def test_joined_rows_are_counted_before_the_join(spark):
     assert sorted(r.repeats for r in counted.collect()) == [1, 6]
     found = profile.value_counts(profiling._joined_counts(scores, verdicts, "potential_label"), "potential_label", F.col("repeats"))
     assert [tuple(r) for r in found.collect()] == [("average", 6)]
+
+
+def test_scouting_report_finds_current_scores_once(spark, small_dir):
+    """The report is computed from stored current scores, not from all submitted ones again."""
+    read = scouting.player_scouting_report(spark, small_dir).inputFiles()
+    assert read and not any("/ratings.parquet" in path for path in read)
